@@ -17,8 +17,8 @@ VERTEX_ID_PREFIX = r"^#(-?[0-9]+)@"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 # A rank: a non-negative decimal, optionally with an exponent ('1.0E-6').
 RANK_PATTERN = r"^(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-# A neighbour list body: empty, or integers split by commas with optional spaces.
-NEIGHBOUR_LIST_PATTERN = r"^\s*(?:-?[0-9]+\s*(?:,\s*-?[0-9]+\s*)*)?$"
+# One entry of a neighbour list: an integer with optional surrounding spaces.
+NEIGHBOUR_ENTRY_PATTERN = r"^\s*-?[0-9]+\s*$"
 
 
 def strip_ws(col: Column) -> Column:

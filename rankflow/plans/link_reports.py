@@ -203,3 +203,81 @@ def quarantine_link_feed(spark: SparkSession, links_path: str, valid_path: str,
 def link_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "link-quarantine")
     return quarantine_link_feed(spark, f"{root.rstrip('/')}/links.parquet", f"{out}/valid", f"{out}/rejected")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_EDGES = "(SELECT src, dst FROM links WHERE src IS NOT NULL AND dst IS NOT NULL)"
+_UTC_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
+
+IN_DEGREES_SQL = f"""
+SELECT dst AS id, COUNT(*) AS in_degree, COUNT(DISTINCT src) AS distinct_sources
+FROM {_EDGES} WHERE dst <> 0 GROUP BY dst
+"""
+
+DEGREE_DISTRIBUTION_SQL = f"""
+WITH e AS (SELECT * FROM {_EDGES} WHERE src <> 0),
+v AS (SELECT id, SUM(o) AS out_d, SUM(i) AS in_d FROM (
+  SELECT src AS id, 1 AS o, 0 AS i FROM e UNION ALL SELECT dst, 0, 1 FROM e WHERE dst <> 0) GROUP BY id)
+SELECT 'out' AS kind, CAST(out_d AS BIGINT) AS degree, COUNT(*) AS vertices FROM v GROUP BY out_d
+UNION ALL
+SELECT 'in', CAST(in_d AS BIGINT), COUNT(*) FROM v GROUP BY in_d
+"""
+
+RECIPROCAL_LINKS_SQL = f"""
+WITH e AS (SELECT * FROM {_EDGES} WHERE src <> 0 AND dst <> 0 AND src <> dst),
+c AS (SELECT src, dst, COUNT(*) AS n FROM e GROUP BY src, dst)
+SELECT x.src AS a, x.dst AS b, x.n AS ab, y.n AS ba FROM c x JOIN c y ON x.src = y.dst AND x.dst = y.src WHERE x.src < x.dst
+"""
+
+PARALLEL_EDGE_COUNTS_SQL = f"""
+WITH c AS (SELECT src, dst, COUNT(*) AS n FROM {_EDGES} GROUP BY src, dst)
+SELECT src, CAST(SUM(CASE WHEN src = dst THEN n ELSE 0 END) AS BIGINT) AS self_loops,
+  CAST(SUM(CASE WHEN n >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS repeated_pairs, CAST(SUM(n - 1) AS BIGINT) AS extra_edges
+FROM c GROUP BY src HAVING SUM(CASE WHEN src = dst THEN n ELSE 0 END) > 0 OR SUM(CASE WHEN n >= 2 THEN 1 ELSE 0 END) > 0
+"""
+
+LINKS_PER_DAY_SQL = f"""
+WITH r AS (SELECT src, dst, {_UTC_DAY.format(c='seen_at')} AS day FROM links
+  WHERE src IS NOT NULL AND dst IS NOT NULL AND seen_at IS NOT NULL),
+f AS (SELECT src, dst, MIN(day) AS day FROM r GROUP BY src, dst),
+nf AS (SELECT day, COUNT(*) AS new_edges FROM f GROUP BY day)
+SELECT r.day, COUNT(*) AS rows, COUNT(DISTINCT (r.src, r.dst)) AS distinct_edges,
+  COALESCE(ANY_VALUE(nf.new_edges), 0) AS new_edges, COUNT(DISTINCT r.src) AS sources
+FROM r LEFT JOIN nf ON nf.day = r.day GROUP BY r.day
+"""
+
+LATE_LINKS_REPORT_SQL = f"""
+SELECT {_UTC_DAY.format(c='seen_at')} AS day, COUNT(*) AS rows,
+  CAST(SUM(CASE WHEN epoch_us(loaded_at) - epoch_us(seen_at) > 86400000000 THEN 1 ELSE 0 END) AS BIGINT) AS late_rows,
+  MAX(CAST(trunc((epoch_us(loaded_at) - epoch_us(seen_at)) / 1000000.0) AS BIGINT)) AS max_lag_seconds
+FROM links WHERE seen_at IS NOT NULL GROUP BY 1
+"""
+
+DEDUPE_LINKS_SQL = f"""
+SELECT src, dst, COUNT(*) AS copies, MIN(seen_at) AS first_seen, MAX(seen_at) AS last_seen
+FROM links WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src, dst
+"""
+
+DANGLING_VERTICES_SQL = f"""
+WITH e AS {_EDGES},
+ids AS (SELECT src AS id FROM e UNION SELECT dst FROM e)
+SELECT id, (SELECT COUNT(*) FROM e WHERE e.src = ids.id AND e.dst = 0) AS sink_edges FROM ids
+WHERE id <> 0 AND NOT EXISTS (SELECT 1 FROM e WHERE e.src = ids.id AND e.dst <> 0)
+"""
+
+ORPHAN_VERTICES_SQL = f"""
+WITH e AS {_EDGES}
+SELECT src AS id, COUNT(*) AS out_degree FROM e
+WHERE src <> 0 AND src NOT IN (SELECT dst FROM e WHERE src <> dst) GROUP BY src
+"""
+
+UNKNOWN_LINK_TARGETS_SQL = """
+SELECT dst AS id, COUNT(*) AS inlinks FROM links
+WHERE dst IS NOT NULL AND dst <> 0 AND dst NOT IN (SELECT node_id FROM nodes) GROUP BY dst
+"""
+
+QUARANTINE_BAD_LINKS_SQL = """
+SELECT src, dst, seen_at, loaded_at,
+  CASE WHEN src IS NULL THEN 'null_src' WHEN dst IS NULL THEN 'null_dst' WHEN src = 0 THEN 'leaves_sink' END AS reason
+FROM links
+"""

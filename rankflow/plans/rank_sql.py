@@ -323,3 +323,31 @@ RECORD_RANK_HISTORY_SQL = _record_ranks_sql(
 RANK_VERTEX_FILES_SQL = _record_ranks_sql(
     10, "SELECT r10.id, r10.rank, COALESCE(rec.neighbors, CAST([] AS BIGINT[])) AS neighbors FROM r10 " + _LISTS.format(r="r10")
 )
+
+# Final tables of the streaming jobs.
+STREAM_EDGES_SQL = "SELECT DISTINCT src, dst, seen_at, loaded_at FROM links WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> 0"
+_COUNTED_LINKS = (
+    "SELECT *, make_timestamp(CAST(floor(epoch_us(seen_at) / 3600000000) AS BIGINT) * 3600000000) AS window_start FROM links "
+    "WHERE src IS NOT NULL AND dst IS NOT NULL AND seen_at IS NOT NULL AND dst <> 0 AND epoch_us(loaded_at) - epoch_us(seen_at) <= 172800000000"
+)
+STREAM_IN_DEGREE_WINDOWS_SQL = f"SELECT window_start, dst, COUNT(*) AS links FROM ({_COUNTED_LINKS}) GROUP BY window_start, dst"
+STREAM_TOP_LINKED_HOURLY_SQL = (
+    f"SELECT window_start, CAST(position AS INTEGER) AS position, dst, links FROM (SELECT *, row_number() OVER (PARTITION BY window_start "
+    f"ORDER BY links DESC, dst) AS position FROM ({STREAM_IN_DEGREE_WINDOWS_SQL})) WHERE position <= 10"
+)
+STREAM_CHANGE_STATE_SQL = (
+    f"SELECT src, dst, lower(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) = 'add' AS present, changed_at FROM ({_VALID_CHANGES}) "
+    "QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY changed_at DESC, change_id DESC) = 1"
+)
+STREAM_NEW_VERTICES_SQL = """
+SELECT id, MIN(loaded_at) AS first_loaded_at, COUNT(*) AS rows FROM (
+  SELECT src AS id, loaded_at FROM links WHERE src IS NOT NULL AND src <> 0
+  UNION ALL SELECT dst, loaded_at FROM links WHERE dst IS NOT NULL AND dst <> 0 AND (src IS NULL OR src <> dst)) GROUP BY id
+"""
+STREAM_CHANGE_COUNTS_SQL = f"""
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS day,
+  CAST(SUM(CASE WHEN lower(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) = 'add' THEN 1 ELSE 0 END) AS BIGINT) AS adds,
+  CAST(SUM(CASE WHEN lower(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) = 'remove' THEN 1 ELSE 0 END) AS BIGINT) AS removes,
+  CAST(SUM(CASE WHEN epoch_us(arrived_at) - epoch_us(changed_at) > 86400000000 THEN 1 ELSE 0 END) AS BIGINT) AS late
+FROM ({_VALID_CHANGES}) GROUP BY 1
+"""

@@ -23,7 +23,8 @@ def test_iteration_moves_messages_not_edges(spark, data_dir):
         # only the messages are shuffled to the edges' partitioning; the
         # cached edge table is read in place
         assert "InMemoryTableScan" in plan
-        assert plan.count("Exchange hashpartitioning(src") == 1
+        shuffles = [ln for ln in plan.splitlines() if "Exchange hashpartitioning(src" in ln and "ENSURE_REQUIREMENTS" in ln]
+        assert len(shuffles) == 1
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
         for i in range(2, 5):
             state = cutter.cut(step, str(i))

@@ -351,3 +351,33 @@ SELECT CAST(timezone('UTC', changed_at) AS DATE) AS day,
   CAST(SUM(CASE WHEN epoch_us(arrived_at) - epoch_us(changed_at) > 86400000000 THEN 1 ELSE 0 END) AS BIGINT) AS late
 FROM ({_VALID_CHANGES}) GROUP BY 1
 """
+
+# One-step quantities of the uniform start over the link graph.
+_E = LINK_EDGES_SQL
+_V = f"SELECT DISTINCT id FROM (SELECT src AS id FROM ({_E}) UNION ALL SELECT dst FROM ({_E})) WHERE id <> 0"
+_DEG = (
+    f"e AS ({_E}), v AS (SELECT id, SUM(o) AS deg FROM (SELECT src AS id, 1 AS o FROM e UNION ALL SELECT dst, 0 FROM e WHERE dst <> 0) "
+    "GROUP BY id), n AS (SELECT COUNT(*) AS n FROM v)"
+)
+LOWEST_ID_RANKS_SQL = unrolled_rank_sql(LINK_EDGES_SQL, 10, final="SELECT id, rank FROM r10 ORDER BY id LIMIT 100")
+UNIFORM_RANKS_SQL = f"SELECT id, 1.0 / COUNT(*) OVER () AS rank FROM ({_V})"
+START_WITH_SINK_SQL = f"SELECT id, 1.0 / COUNT(*) OVER () AS rank FROM ({_V}) UNION ALL SELECT 0, 0.0"
+VERTEX_COUNT_SQL = f"SELECT COUNT(*) AS n FROM ({_V})"
+OUT_DEGREES_SQL = (
+    f"SELECT id, CAST(SUM(o) AS BIGINT) AS out_degree FROM (SELECT src AS id, 1 AS o FROM ({_E}) "
+    f"UNION ALL SELECT dst, 0 FROM ({_E}) WHERE dst <> 0) GROUP BY id"
+)
+ADJACENCY_SQL = (
+    "SELECT id, COALESCE(list_sort(list(nb) FILTER (WHERE nb IS NOT NULL)), []) AS neighbors FROM ("
+    f"SELECT src AS id, dst AS nb FROM ({_E}) UNION ALL SELECT dst, NULL FROM ({_E}) WHERE dst <> 0) GROUP BY id"
+)
+LINKS_WITHOUT_SINK_SQL = "SELECT * FROM links WHERE dst IS NOT NULL AND dst <> 0"
+INBOUND_FROM_START_SQL = (
+    f"WITH {_DEG}, i AS (SELECT e.dst AS id, SUM(1.0 / n.n / v.deg) AS mass FROM e JOIN v ON v.id = e.src, n "
+    "WHERE e.dst <> 0 GROUP BY e.dst) SELECT v.id, COALESCE(i.mass, 0.0) AS mass FROM v LEFT JOIN i ON i.id = v.id"
+)
+INBOUND_BY_DESTINATION_SQL = f"WITH {_DEG} SELECT e.dst, SUM(1.0 / n.n / v.deg) AS mass FROM e JOIN v ON v.id = e.src, n GROUP BY e.dst"
+START_DANGLING_MASS_SQL = (
+    f"WITH {_DEG}, m AS (SELECT COALESCE((SELECT SUM(1.0 / n.n / v.deg) FROM e JOIN v ON v.id = e.src, n WHERE e.dst = 0), 0) "
+    "+ COALESCE((SELECT SUM(1.0 / n.n) FROM v, n WHERE v.deg = 0), 0) AS mass) SELECT mass, mass / n.n AS share FROM m, n"
+)

@@ -26,6 +26,8 @@ Execution plan, chosen for graphs far larger than memory:
   without out-edges, 1.  D is then a plain sum of ``rank * leak``.
 * Inbound mass is summed with map-side partial aggregation, which keeps a
   destination receiving a third of all links from becoming one hot task.
+  The state rows join that same aggregation (a union summed by vertex), so
+  one shuffle and no sort-merge join brings mass and state together.
 * Each state is written as a Parquet table in the shared checkpoint folder
   and read back, which cuts the lineage and survives lost executors.
 
@@ -307,6 +309,22 @@ def fill_inbound(state: DataFrame, inbound: DataFrame, group_cols: Sequence[str]
     return state.join(inbound, [*group_cols, "id"], "left").withColumn("mass", F.coalesce("mass", F.lit(0.0)))
 
 
+def gather_inbound(state: DataFrame, contrib: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Every vertex's state with ``mass``, the sum of its inbound contributions.
+
+    The state rows and the contributions are unioned and summed by vertex in
+    one aggregation: contributions are combined map-side, and a single shuffle
+    replaces the sum-then-join pair (and its sorts) of ``fill_inbound``.  The
+    per-vertex columns occur only in the state row of a vertex.
+    """
+    g = list(group_cols)
+    carried = [c for c in state.columns if c not in (*g, "id")]
+    rows = state.select(*g, "id", F.lit(0.0).alias("mass"), *carried).unionByName(
+        contrib.select(*g, "id", "mass"), allowMissingColumns=True
+    )
+    return rows.groupBy(*g, "id").agg(F.sum("mass").alias("mass"), *[F.max(c).alias(c) for c in carried])
+
+
 def rank_step(
     graph: RankGraph,
     state: DataFrame,
@@ -328,7 +346,7 @@ def rank_step(
     if g and "steps" in graph.params.columns:
         active = graph.params.where(F.col("steps") >= iteration).select(*g)
         msgs = msgs.join(active, g, "left_semi")
-    filled = fill_inbound(state, inbound_mass(edge_contributions(graph, msgs), g), g)
+    filled = gather_inbound(state, edge_contributions(graph, msgs), g)
 
     d_value = None
     if not g:

@@ -208,3 +208,22 @@ def rank_graph_without_sink(spark: SparkSession, root: str) -> DataFrame:
     links = read_table(spark, root, "links")
     edges = links.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
     return run_ranking(build_graph(edges, sink=None)).ranks
+
+
+def dangling_trace(
+    edges: DataFrame,
+    iterations: int = DEFAULT_ITERATIONS,
+    damping: float = DEFAULT_DAMPING,
+    sink_id: int | None = None,
+    initial_ranks: DataFrame | None = None,
+) -> DataFrame:
+    """``(iteration, mass, share)``: dead-end mass redistributed by each update of an edge table."""
+    spark = edges.sparkSession
+    hist = work_dir(spark, "trace-history")
+    graph = build_graph(edges.select("src", "dst"), sink=sink_id)
+    result = run_ranking(graph, iterations, damping, start=initial_ranks, history_dir=hist)
+    n = float(result.vertex_count or 1)
+    entering = read_history(spark, hist).where(F.col("iteration") < result.updates)
+    return entering.groupBy((F.col("iteration") + 1).cast("int").alias("iteration")).agg(
+        F.coalesce(F.sum(F.col("rank") * F.col("leak")), F.lit(0.0)).alias("mass")
+    ).select("iteration", "mass", (F.col("mass") / F.lit(n)).alias("share"))

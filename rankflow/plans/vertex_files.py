@@ -237,3 +237,28 @@ def rank_chain_graph(
 
 def chain_ranks_job(spark: SparkSession, root: str) -> DataFrame:
     return rank_chain_graph(spark, _chain_k(spark, root, CHAIN_SCALE), work_dir(spark, "chain-ranks"))
+
+
+def pagerank_step(vertices: DataFrame, damping: float = DEFAULT_DAMPING, sink_id: int | None = None) -> DataFrame:
+    """One update of vertex records ``(id, rank, neighbors)`` from their stored ranks.
+
+    Lists pass through unchanged; a listed id without a record first gets one
+    with rank 0 and an empty list.
+    """
+    result = rank_records(vertices, 1, damping, sink_id)
+    return _with_lists(result.ranks, vertices)
+
+
+def pagerank_history(
+    vertices: DataFrame, iterations: int, damping: float = DEFAULT_DAMPING, sink_id: int | None = None, history_dir: str | None = None
+) -> DataFrame:
+    """``(iteration, id, rank, neighbors)`` after every update, numbered from 1.
+
+    Each state is written to ``history_dir`` (a fresh shared work folder when
+    not given) as it completes.
+    """
+    spark = vertices.sparkSession
+    hist = history_dir or work_dir(spark, "history")
+    rank_records(vertices, iterations, damping, sink_id, history_dir=hist)
+    states = read_history(spark, hist).where(F.col("iteration") >= 1).select("iteration", "id", "rank")
+    return _with_lists(states, vertices).select("iteration", "id", "rank", "neighbors")

@@ -182,8 +182,7 @@ def build_graph(
         .groupBy(*g, "src", "salt", "dst")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
-    links = _cache_keeping_partitioning(links)
-    links.count()
+    links = cache_keeping_partitioning(links)
 
     params = vertices.groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
     if group_params is not None:
@@ -191,8 +190,8 @@ def build_graph(
     return RankGraph(spark, vertices, links, params, tuple(g), threshold, edge_count)
 
 
-def _cache_keeping_partitioning(df: DataFrame) -> DataFrame:
-    """Cache ``df`` so that later joins see its hash partitioning.
+def cache_keeping_partitioning(df: DataFrame) -> DataFrame:
+    """Cache ``df`` and materialise it so that later joins see its hash partitioning.
 
     Adaptive execution may otherwise re-plan the cached query and hide its
     partitioning, and every iteration would shuffle the whole edge table
@@ -209,6 +208,7 @@ def _cache_keeping_partitioning(df: DataFrame) -> DataFrame:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+    df.count()
     return df
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.text import rank_line
 from rankflow.operators import graph as graph_ops
 from rankflow.plans.link_ranking import link_ranks
-from rankflow.plans.pagerank import DEFAULT_DAMPING, build_graph, read_history, run_ranking
+from rankflow.plans.pagerank import DEFAULT_DAMPING, build_graph, cache_keeping_partitioning, read_history, run_ranking
 from rankflow.session import path_exists, work_dir
 from rankflow.sources import vertex_text as vt
 from rankflow.sources.chain import chain_edges, chain_vertices
@@ -140,7 +140,7 @@ def rank_vertex_files(
     ``iterations`` updates and writes the state after update i as vertex text
     to ``<output_path>/<i>``; any snapshot folder can be the input of a later
     run.  Fails before any work if a snapshot folder already exists.  Returns
-    the records of the last snapshot as read back from its text.
+    the records of the last snapshot.
     """
     out = output_path.rstrip("/")
     for i in range(1, iterations + 1):
@@ -152,15 +152,25 @@ def rank_vertex_files(
     staged = work_dir(spark, "vertex-records")
     vt.vertex_records(lines).write.parquet(staged)
     records = spark.read.parquet(staged)
+    # The neighbour lists never change: hash-partition and cache them once so
+    # that writing a snapshot shuffles only the small (id, rank) state.
+    nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lists = cache_keeping_partitioning(records.select("id", "neighbors").repartition(nparts, "id"))
+    final = {}
 
     def write_snapshot(i: int, state: DataFrame) -> None:
+        final["state"] = state
         if i > 0:
-            vt.write_vertex_text(_with_lists(state.select("id", "rank"), records), f"{out}/{i}")
+            vt.write_vertex_text(_with_lists(state.select("id", "rank"), lists), f"{out}/{i}")
 
     rank_records(records, iterations, damping, sink_id, on_state=write_snapshot)
     if iterations == 0:
+        lists.unpersist()
         return records
-    return vt.read_vertex_text(spark, f"{out}/{iterations}")
+    result = _with_lists(final["state"].select("id", "rank"), lists).select("id", "rank", "neighbors")
+    result.write.parquet(f"{staged}-final")
+    lists.unpersist()
+    return spark.read.parquet(f"{staged}-final")
 
 
 def rank_stored_vertex_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -102,9 +102,9 @@ LINK_RANK_MASS_SQL = unrolled_rank_sql(
 # The latest node row of every id, cleaned (host lower-cased, url scheme and host lower-cased).
 _TRIMMED_URL = "regexp_replace(url, '^\\s+|\\s+$', '', 'g')"
 _URL_RE = "'^([A-Za-z][A-Za-z0-9+.\\-]*://)([^/?#]*)(.*)$'"
-LATEST_NODES_SQL = f"""
-SELECT node_id, url, host, first_seen FROM (
-  SELECT node_id, first_seen,
+_LATEST_NODE_ROWS = f"""
+SELECT node_id, url, host, first_seen, tu AS trimmed_url FROM (
+  SELECT node_id, first_seen, tu,
     CASE WHEN regexp_matches(tu, {_URL_RE})
       THEN lower(regexp_extract(tu, {_URL_RE}, 1)) || lower(regexp_extract(tu, {_URL_RE}, 2)) || regexp_extract(tu, {_URL_RE}, 3)
       ELSE tu END AS url,
@@ -112,9 +112,10 @@ SELECT node_id, url, host, first_seen FROM (
   FROM (SELECT *, {_TRIMMED_URL} AS tu FROM nodes))
 QUALIFY row_number() OVER (PARTITION BY node_id ORDER BY first_seen DESC NULLS LAST, url) = 1
 """
-_NODE = f"nd AS MATERIALIZED ({LATEST_NODES_SQL})"
+LATEST_NODES_SQL = f"SELECT node_id, url, host, first_seen FROM ({_LATEST_NODE_ROWS})"
+_NODE = f"nd AS MATERIALIZED ({_LATEST_NODE_ROWS})"
 _RANKED = unrolled_rank_sql(LINK_EDGES_SQL, 10, prefix=_NODE, final="")
-_WITH_HOST = "rh AS MATERIALIZED (SELECT r10.id, r10.rank, nd.host, nd.url, nd.first_seen FROM r10 LEFT JOIN nd ON nd.node_id = r10.id)"
+_WITH_HOST = "rh AS MATERIALIZED (SELECT r10.id, r10.rank, nd.host, nd.trimmed_url AS url, nd.first_seen FROM r10 LEFT JOIN nd ON nd.node_id = r10.id)"
 
 
 def _ranked_with_hosts(final: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.functions.text import normalize_host, normalize_url
+from rankflow.functions.text import normalize_host, normalize_url, strip_ws
 
 # Larger than any epoch microsecond value: a missing first_seen sorts as oldest.
 _OLDEST = 2**62
@@ -26,15 +26,19 @@ def latest_nodes(nodes: DataFrame) -> DataFrame:
         normalize_url(F.col("url")).alias("url"),
         normalize_host(F.col("host")).alias("host"),
         F.col("first_seen").alias("first_seen"),
+        strip_ws(F.col("url")).alias("trimmed_url"),
     )
     return (
         nodes.where(F.col("node_id").isNotNull())
         .groupBy("node_id")
         .agg(F.min(pick).alias("p"))
-        .select("node_id", "p.url", "p.host", "p.first_seen")
+        .select("node_id", "p.url", "p.host", "p.first_seen", "p.trimmed_url")
     )
 
 
 def node_hosts(nodes: DataFrame) -> DataFrame:
-    """``(id, host, url, first_seen)`` of the latest row of every node."""
-    return latest_nodes(nodes).select(F.col("node_id").alias("id"), "host", "url", "first_seen")
+    """``(id, host, url, first_seen, trimmed_url)`` of the latest row of every node.
+
+    ``trimmed_url`` is the address as crawled, only trimmed of white space.
+    """
+    return latest_nodes(nodes).select(F.col("node_id").alias("id"), "host", "url", "first_seen", "trimmed_url")

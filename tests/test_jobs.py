@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankflow.plans import runs, vertex_files
 from rankflow.plans.pagerank import pagerank
 from rankflow.sources import vertex_text as vt
-from rankflow.sources.chain import chain_edges
+from rankflow.sources.chain import chain_edges, chain_vertices
 
 
 def test_rank_vertex_files_writes_every_snapshot(spark, scratch):
@@ -95,3 +95,15 @@ def test_snapshot_audits(spark, scratch):
     deltas = runs.snapshot_rank_deltas(snaps, commits).collect()
     assert [(r["run_id"], r["iteration"]) for r in deltas] == [(1, 2)]
     assert runs.latest_run_state(snaps, commits).count() == 4
+
+
+def test_benchmark_input_has_recorded_size(spark):
+    # the k = 1000 chain as vertex text: one million lines, 24,772,905 bytes with newlines
+    lines = vt.vertex_text(chain_vertices(spark, 1000))
+    stats = lines.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.length("value") + 1).alias("bytes"),
+        F.sum(F.when(~F.col("value").endswith("@[0]#"), 1).otherwise(0)).alias("not_to_sink"),
+    ).first()
+    assert (stats["lines"], stats["bytes"], stats["not_to_sink"]) == (1_000_000, 24_772_905, 999_000)
+    assert lines.where("id = 1").first()["value"] == "#1@1.0E-6@[2]#"

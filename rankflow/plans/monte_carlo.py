@@ -68,9 +68,10 @@ def monte_carlo_rank(
         df.write.parquet(f"{root}/step={step}")
         return spark.read.parquet(f"{root}/step={step}")
 
+    # surfers are numbered from the dense vertex numbers, so ids of any size work
     walkers = vertices.select(
-        F.explode(F.sequence(F.lit(0), F.lit(walks_per_vertex - 1))).alias("r"), F.col("id").alias("pos")
-    ).select((F.col("pos") * F.lit(walks_per_vertex) + F.col("r")).alias("walker"), "pos")
+        F.explode(F.sequence(F.lit(0), F.lit(walks_per_vertex - 1))).alias("r"), "vno", F.col("id").alias("pos")
+    ).select((F.col("vno") * F.lit(walks_per_vertex) + F.col("r")).alias("walker"), "pos")
     walkers = keep(walkers, 0)
     step = 0
     while True:

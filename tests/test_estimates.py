@@ -12,7 +12,9 @@ from rankflow.plans.pagerank import pagerank
 
 def test_monte_carlo_rank_is_close_to_exact(spark):
     rnd = random.Random(3)
+    big = 2**62  # ids spread over the whole 64-bit range, like hashed addresses
     pairs = [(rnd.randint(1, 30), rnd.randint(1, 30)) for _ in range(100)] + [(3, 0), (7, 0)] + [(5, v) for v in range(1, 30)]
+    pairs = [(s * (big // 31), d * (big // 31)) for s, d in pairs]
     edges = spark.createDataFrame(pairs, "src long, dst long")
     estimate = {r["id"]: r["rank"] for r in monte_carlo_rank(edges, walks_per_vertex=400).collect()}
     exact = {r["id"]: r["rank"] for r in pagerank(edges, iterations=60, sink_id=0).collect()}

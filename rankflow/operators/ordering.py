@@ -64,6 +64,9 @@ def positions_within_groups(
     runs = rows.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = rows.join(runs.select("_pid", group_col, "_first", "_offset"), ["_pid", group_col], "inner")
+    runs = runs.select(F.col("_pid").alias("_rpid"), F.col(group_col).alias("_rgroup"), "_first", "_offset")
+    # a null group is a group of its own, so the join is null-safe
+    cond = (rows["_pid"] == runs["_rpid"]) & rows[group_col].eqNullSafe(runs["_rgroup"])
+    joined = rows.join(runs, cond, "inner")
     position = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
-    return joined.withColumn(position_col, position).drop("_pid", "_row", "_first", "_offset")
+    return joined.withColumn(position_col, position).drop("_pid", "_row", "_first", "_offset", "_rpid", "_rgroup")

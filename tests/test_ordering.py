@@ -43,3 +43,15 @@ def test_top_k_per_group(spark):
     exp = _expected(rows)
     want = {(g, exp[i]): i for g, i, _ in rows if exp[i] <= 3}
     assert got == want
+
+
+def test_skew_safe_lookup_matches_plain_join(spark):
+    from rankflow.operators.joins import skew_safe_lookup
+
+    rows = [(i % 7, 1) for i in range(50)] + [(3, 2)] * 400 + [(None, 5), (99, 6)]  # key 3 is hot
+    df = spark.createDataFrame(rows, "k long, v long")
+    lookup = spark.createDataFrame([(i, f"n{i}") for i in range(6)], "k long, name string")
+    for how in ("inner", "left"):
+        got = sorted(repr(tuple(r)) for r in skew_safe_lookup(df, "k", lookup, "k", how).select("k", "v", "name").collect())
+        want = sorted(repr(tuple(r)) for r in df.join(lookup, "k", how).select("k", "v", "name").collect())
+        assert got == want

@@ -227,3 +227,20 @@ def dangling_trace(
     return entering.groupBy((F.col("iteration") + 1).cast("int").alias("iteration")).agg(
         F.coalesce(F.sum(F.col("rank") * F.col("leak")), F.lit(0.0)).alias("mass")
     ).select("iteration", "mass", (F.col("mass") / F.lit(n)).alias("share"))
+
+
+def link_convergence_profile(spark: SparkSession, root: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """Per update of the link-graph ranking: total and largest absolute rank change.
+
+    Shows how fast the ranking settles, to choose an iteration count or a
+    tolerance from the data rather than by habit.
+    """
+    hist = work_dir(spark, "convergence-history")
+    rank_link_feed(read_table(spark, root, "links"), iterations, history_dir=hist, keep_prev=True)
+    change = F.abs(F.col("rank") - F.col("prev"))
+    return (
+        read_history(spark, hist)
+        .where(F.col("iteration") >= 1)
+        .groupBy("iteration")
+        .agg(F.sum(change).alias("l1"), F.max(change).alias("max_change"))
+    )

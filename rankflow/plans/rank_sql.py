@@ -382,3 +382,14 @@ START_DANGLING_MASS_SQL = (
     f"WITH {_DEG}, m AS (SELECT COALESCE((SELECT SUM(1.0 / n.n / v.deg) FROM e JOIN v ON v.id = e.src, n WHERE e.dst = 0), 0) "
     "+ COALESCE((SELECT SUM(1.0 / n.n) FROM v, n WHERE v.deg = 0), 0) AS mass) SELECT mass, mass / n.n AS share FROM m, n"
 )
+
+# Total and largest absolute change of each of the 10 updates of the link graph.
+LINK_CONVERGENCE_PROFILE_SQL = unrolled_rank_sql(
+    LINK_EDGES_SQL,
+    10,
+    final=" UNION ALL ".join(
+        f"SELECT {i} AS iteration, SUM(abs(a.rank - b.rank)) AS l1, MAX(abs(a.rank - b.rank)) AS max_change "
+        f"FROM r{i} a JOIN r{i - 1} b ON a.id = b.id"
+        for i in range(1, 11)
+    ),
+)

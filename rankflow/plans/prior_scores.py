@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankflow.operators.ordering import top_k_per_group
 from rankflow.plans.link_ranking import link_ranks, rank_link_feed
 from rankflow.plans.pagerank import build_graph, run_ranking
 from rankflow.operators import graph as graph_ops

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.text import rank_line
 from rankflow.operators import graph as graph_ops
+from rankflow.operators import rank as rank_ops
 from rankflow.plans.link_ranking import link_ranks
 from rankflow.plans.pagerank import DEFAULT_DAMPING, build_graph, cache_keeping_partitioning, read_history, run_ranking
 from rankflow.session import path_exists, work_dir
@@ -58,15 +59,9 @@ def records_as_edges(spark: SparkSession, root: str) -> DataFrame:
     return graph_ops.adjacency_to_edges(parsed_records(spark, root))
 
 
-def record_contributions(records: DataFrame) -> DataFrame:
-    """``(dst, mass)``: each record's rank split equally over its list entries."""
-    return records.where(F.size("neighbors") > 0).select(
-        F.explode("neighbors").alias("dst"), (F.col("rank") / F.size("neighbors").cast("double")).alias("mass")
-    )
-
-
 def stored_record_contributions(spark: SparkSession, root: str) -> DataFrame:
-    return record_contributions(parsed_records(spark, root))
+    """``(dst, mass)``: each stored record's rank split equally over its list entries."""
+    return rank_ops.edge_contributions(parsed_records(spark, root))
 
 
 def written_vertex_text(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from rankflow.plans.approximate import approx_distinct_vertices, approx_rank_quantiles, heavy_in_degree
 from rankflow.plans.monte_carlo import monte_carlo_rank

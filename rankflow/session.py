@@ -16,19 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured for this session.
 
-    The folder is taken from the SparkContext or from ``spark.checkpoint.dir``;
-    it is never invented here, because a machine-local folder would not be
-    visible to the executors of a real cluster.
+    The folder is taken from the SparkContext or from ``spark.checkpoint.dir``.
+    Where neither is set, it lies in the session's warehouse, which all
+    executors share as well; a machine-local folder would not be visible to
+    the executors of a real cluster.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared folder "
-            "for their intermediate tables"
-        )
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 

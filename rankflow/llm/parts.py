@@ -49,6 +49,18 @@ def unpack_arrays(packed: Iterable[pa.Scalar]) -> dict[str, np.ndarray]:
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
+def gathered(found: Iterable[dict[str, np.ndarray]], name: str, size: int = 400_000) -> Iterator[dict[str, np.ndarray]]:
+    """Join arrays of one layout until the named one has ``size`` entries, so that packed rows aren't tiny."""
+    waiting: list[dict[str, np.ndarray]] = []
+    for arrays in found:
+        waiting.append(arrays)
+        if sum(len(x[name]) for x in waiting) >= size:
+            yield {k: np.concatenate([x[k] for x in waiting]) for k in arrays}
+            waiting = []
+    if waiting:
+        yield {k: np.concatenate([x[k] for x in waiting]) for k in waiting[0]}
+
+
 def packed_rows(part: np.ndarray, **arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One packed row for each part, with the entries of the arrays that go there."""
     order = np.argsort(part, kind="stable")

@@ -34,25 +34,29 @@ RUNS = "part int, items binary, places binary"
 NEW_COLUMNS = ("n_bytes", "n_removed", "n_spans", "kept")
 
 
+def _anchors(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    data, offsets = text_arrays.utf8(batch["text"])
+    grams = text_arrays.of_bytes(data).grams(GRAM)
+    anchor, first, end = text_arrays.anchored_runs(grams, offsets, WINDOW, GRAM)
+    row = np.searchsorted(offsets, first, "right") - 1
+    return {
+        "hash": grams[anchor],
+        "id": batch["id"].to_numpy()[row],
+        "home": batch["home"].to_numpy()[row],
+        "start": (first - offsets[row]).astype(np.int32),
+        "left": (anchor - first).astype(np.uint8),
+        "windows": (end - first).astype(np.uint8),
+    }
+
+
 def _anchor_rows(count: int):
     """Anchors of every text, packed by the range of their hash."""
 
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_arrays.slices(batches, "text"):
-            data, offsets = text_arrays.utf8(batch["text"])
-            grams = text_arrays.of_bytes(data).grams(GRAM)
-            anchor, first, end = text_arrays.anchored_runs(grams, offsets, WINDOW, GRAM)
-            row = np.searchsorted(offsets, first, "right") - 1
-            gram = grams[anchor]
-            yield from parts.packed_rows(
-                ((gram >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int32),
-                gram=gram.astype(np.uint32),
-                id=batch["id"].to_numpy()[row],
-                home=batch["home"].to_numpy()[row],
-                start=(first - offsets[row]).astype(np.int32),
-                left=(anchor - first).astype(np.uint8),
-                windows=(end - first).astype(np.uint8),
-            )
+        for found in parts.gathered(map(_anchors, text_arrays.slices(batches, "text")), "hash"):
+            hash_ = found.pop("hash")
+            range_ = (hash_ >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+            yield from parts.packed_rows(range_.astype(np.int32), gram=hash_.astype(np.uint32), **found)
 
     return step
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow import compute as pc
 
 #: Bytes of text handled at a time; a longer single text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -37,7 +37,7 @@ def unpack_table(packed: pa.Scalar) -> pa.Table:
 
 def pack_arrays(**arrays: np.ndarray) -> bytes:
     """Arrays of equal length, compressed."""
-    return pack_table(pa.table(arrays))
+    return pack_table(pa.table(dict(sorted(arrays.items()))))
 
 
 def unpack_arrays(packed: Iterable[pa.Scalar]) -> dict[str, np.ndarray]:

@@ -17,6 +17,8 @@ SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Keeps ASCII letters, digits and all other scripts; the rest becomes a space.
+LETTERS = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _BASE = 0x9E3779B97F4A7C15
 _SYMBOL = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64)
 

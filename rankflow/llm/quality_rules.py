@@ -25,7 +25,7 @@ REPEATED_PERCENT = 20
 WINDOW = 5
 #: Fixed thresholds for the calibrated probabilities.
 LEAST_QUALITY = 0.3
-MOST_TOXIC = 0.5
+MOST_TOXIC = 0.3
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 NEW_COLUMNS = (*COUNTS, "base_failed", "p_quality", "p_toxic", "kept")

@@ -28,9 +28,11 @@ TRAINING_ROWS = 3000
 ROUNDS = 80
 #: Labelled texts that an n-gram must occur in to get a weight.
 LEAST_TEXTS = 8
+#: Step size of the fit.
+RATE = 0.1
 #: Price of a word's weight.
-SPARSITY = 4e-4
-RIDGE = 1e-5
+SPARSITY = 2e-3
+RIDGE = 3e-4
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -110,7 +112,7 @@ def _fit(label: np.ndarray, row: np.ndarray, feature: np.ndarray, value: np.ndar
         error = (_sigmoid(np.bincount(row, weights[feature] * value, n) + offset) - label) * balance
         slope = np.bincount(feature, error[row] * value, len(used)) + RIDGE * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        rate = 0.05 / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
+        rate = RATE / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
         weights -= rate * mean / (1 - 0.9**step)
         price = np.minimum(rate * SPARSITY, 1.0) * is_word
         weights = np.sign(weights) * np.maximum(np.abs(weights) - price, 0)

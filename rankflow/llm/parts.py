@@ -13,17 +13,28 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PACKED = "part int, packed binary"
 
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=3), zstandard.ZstdDecompressor()
 
-def part_count(spark: SparkSession) -> int:
-    """One part for each shuffle partition, a setting that follows the input's size."""
+
+#: Parts for each shuffle partition; a task holds one part at a time.
+PARTS_PER_PARTITION = 2
+
+
+def range_count(spark: SparkSession) -> int:
+    """One range of hashes for each shuffle partition, a setting that follows the input's size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def part_count(spark: SparkSession) -> int:
+    return PARTS_PER_PARTITION * range_count(spark)
+
+
 def pack_table(table: pa.Table) -> bytes:
     out = io.BytesIO()
     with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
@@ -36,17 +47,25 @@ def unpack_table(packed: pa.Scalar) -> pa.Table:
 
 
 def pack_arrays(**arrays: np.ndarray) -> bytes:
-    """Arrays of equal length, compressed."""
-    return pack_table(pa.table(dict(sorted(arrays.items()))))
+    """Numpy arrays with a line that names them, compressed."""
+    head = ",".join(f"{name}:{x.dtype.str}:{len(x)}" for name, x in arrays.items())
+    return _COMPRESSOR.compress(b"".join([head.encode(), b"\n", *(x.tobytes() for x in arrays.values())]))
+
+
+def _unpacked(packed: bytes) -> dict[str, np.ndarray]:
+    content = _DECOMPRESSOR.decompress(packed)
+    at = content.index(b"\n")
+    arrays, head, at = {}, content[:at].decode(), at + 1
+    for name, kind, size in (x.split(":") for x in head.split(",")):
+        arrays[name] = np.frombuffer(content, kind, int(size), at)
+        at += arrays[name].nbytes
+    return arrays
 
 
 def unpack_arrays(packed: Iterable[pa.Scalar]) -> dict[str, np.ndarray]:
     """The arrays of several packed rows, joined; empty if there is none."""
-    tables = [unpack_table(x) for x in packed]
-    if not tables:
-        return {}
-    table = pa.concat_tables(tables)
-    return {name: table[name].to_numpy() for name in table.column_names}
+    found = [_unpacked(x.as_py()) for x in packed]
+    return {name: np.concatenate([x[name] for x in found]) for name in found[0]} if found else {}
 
 
 def gathered(found: Iterable[dict[str, np.ndarray]], name: str, size: int = 400_000) -> Iterator[dict[str, np.ndarray]]:

@@ -177,7 +177,7 @@ def remove_repeated_word_sequences(documents: DataFrame, id_column: str = "doc_i
     no words.  Ids only tell rows apart: they may be null or repeated, and a
     repeated row is another place.  An empty table gives an empty result.
     """
-    count = parts.part_count(documents.sparkSession)
+    count, ranges = parts.part_count(documents.sparkSession), parts.range_count(documents.sparkSession)
     others = [c for c in documents.columns if c not in NEW_COLUMNS]
     carried = {c: f"column{i}" for i, c in enumerate(others) if c != text_column}
     texts = documents.select(
@@ -187,9 +187,9 @@ def remove_repeated_word_sequences(documents: DataFrame, id_column: str = "doc_i
     )
     packed = parts.to_parts(texts, "id", count)
     home = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("home")
-    edges = texts.select("id", "text", home).mapInArrow(_edge_rows(count), parts.PACKED)
+    edges = texts.select("id", "text", home).mapInArrow(_edge_rows(ranges), parts.PACKED)
     repeated = edges.groupBy("part").applyInArrow(_repeated_edges, parts.PACKED)
-    windows = parts.join_parts(packed, repeated, _branch_windows(count), parts.PACKED)
+    windows = parts.join_parts(packed, repeated, _branch_windows(ranges), parts.PACKED)
     branching = windows.groupBy("part").applyInArrow(_repeated_windows, parts.PACKED)
 
     names = [*carried.values(), "text"]

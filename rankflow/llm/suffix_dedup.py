@@ -30,7 +30,7 @@ HEAD = 4
 END = b"\xff"
 LAST_ID = 2**63 - 1
 
-RUNS = "part int, items binary, places binary"
+RUNS = "part int, home int, items binary, places binary"
 NEW_COLUMNS = ("n_bytes", "n_removed", "n_spans", "kept")
 
 
@@ -85,17 +85,18 @@ def front_coded(strings: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     return shared, [s[n:] for s, n in zip(strings, shared.tolist())]
 
 
-def decoded(shared: list[int], rest: list[bytes]) -> list[bytes]:
-    strings, last = [], b""
-    for n, tail in zip(shared, rest):
-        last = last[:n] + tail
+def decoded(shared: list[int], size: list[int], rest: bytes) -> list[bytes]:
+    strings, last, at = [], b"", 0
+    for n, more in zip(shared, size):
+        last = last[:n] + rest[at : at + more]
+        at += more
         strings.append(last)
     return strings
 
 
 def _sorted_runs(documents: pa.Table, anchors: pa.Table) -> pa.Table:
     """The distinct suffixes of a part, as one sorted run for each range."""
-    schema = pa.schema([("part", pa.int32()), ("items", pa.binary()), ("places", pa.binary())])
+    schema = pa.schema([("part", pa.int32()), ("home", pa.int32()), ("items", pa.binary()), ("places", pa.binary())])
     found = parts.unpack_arrays(anchors["packed"])
     if not found or not documents.num_rows:
         return schema.empty_table()
@@ -104,10 +105,10 @@ def _sorted_runs(documents: pa.Table, anchors: pa.Table) -> pa.Table:
     order = np.lexsort((found["start"], found["id"]))
     found = {k: v[order] for k, v in found.items()}
     bounds = np.searchsorted(found["id"], ids), np.searchsorted(found["id"], ids, "right")
-    seen: dict[tuple[int, bytes], int] = {}
+    seen: dict[bytes, int] = {}
     item, row, start = [], [], []
-    head = found["gram"].astype(">u4").tobytes()
-    left_, windows_, start_, range_ = (found[k].tolist() for k in ("left", "windows", "start", "range"))
+    head = np.stack((found["range"], found["gram"]), 1).astype(">u4").tobytes()
+    left_, windows_, start_ = (found[k].tolist() for k in ("left", "windows", "start"))
     for r, (text, first, last) in enumerate(zip(rows["text"], *(b.tolist() for b in bounds))):
         if first == last:
             continue
@@ -117,28 +118,28 @@ def _sorted_runs(documents: pa.Table, anchors: pa.Table) -> pa.Table:
             if end > len(data):  # another row has the same id and a longer text
                 continue
             middle = begin + left_[i]
-            key = range_[i], head[HEAD * i : HEAD * i + HEAD] + data[middle:end] + END + data[begin:middle] + END
+            key = head[8 * i : 8 * i + 8] + data[middle:end] + END + data[begin:middle] + END
             item.append(seen.setdefault(key, len(seen)))
             row.append(r)
             start.append(begin)
     if not item:
         return schema.empty_table()
-    keys = list(seen)
-    order = sorted(range(len(keys)), key=keys.__getitem__)
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
+    keys = sorted(seen)
+    rank = np.empty(len(keys), np.int64)
+    rank[np.fromiter(map(seen.__getitem__, keys), np.int64, len(keys))] = np.arange(len(keys))
+    seen.clear()
     place = rank[np.array(item)]
     by_item = np.argsort(place, kind="stable")
     place, row, start = place[by_item], np.array(row, np.int32)[by_item], np.array(start, np.int32)[by_item]
-    ranges = np.array([keys[i][0] for i in order])
+    ranges = np.fromiter((int.from_bytes(key[:4]) for key in keys), np.int64, len(keys))
     out = []
     for first in np.concatenate(([0], np.flatnonzero(np.diff(ranges)) + 1)).tolist():
         last = int(np.searchsorted(ranges, ranges[first], "right"))
-        shared, rest = front_coded([keys[i][1] for i in order[first:last]])
+        shared, rest = front_coded([key[4:] for key in keys[first:last]])
         own = slice(*np.searchsorted(place, (first, last)))
-        home = np.full(own.stop - own.start, documents["part"][0].as_py(), np.int32)
-        places = parts.pack_arrays(item=(place[own] - first).astype(np.int32), home=home, row=row[own], id=ids[row[own]], start=start[own])
-        out.append((int(ranges[first]), parts.pack_table(pa.table({"shared": shared.astype(np.uint8), "rest": rest})), places))
+        items = parts.pack_arrays(shared=shared.astype(np.uint8), size=np.fromiter(map(len, rest), np.uint8, len(rest)), rest=np.frombuffer(b"".join(rest), np.uint8))
+        places = parts.pack_arrays(item=(place[own] - first).astype(np.int32), row=row[own], id=ids[row[own]], start=start[own])
+        out.append((int(ranges[first]), documents["part"][0].as_py(), items, places))
     return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), schema.types)], schema=schema)
 
 
@@ -243,11 +244,11 @@ def _window_classes(strings: list[bytes], group: np.ndarray) -> tuple[np.ndarray
 def _repeated_spans(runs: pa.Table) -> pa.Table:
     """Spans covered by windows that a document with a smaller id has too, packed by part."""
     loaded, places, base = [], [], []
-    for items, where in zip(runs["items"], runs["places"]):
-        table = parts.unpack_table(items)
-        shared = table["shared"].to_pylist()
-        loaded.append((decoded(shared, table["rest"].to_pylist()), shared))
-        places.append(parts.unpack_arrays([where]))
+    for home, items, where in zip(*(runs[name] for name in ("home", "items", "places"))):
+        run, found = parts.unpack_arrays([items]), parts.unpack_arrays([where])
+        shared = run["shared"].tolist()
+        loaded.append((decoded(shared, run["size"].tolist(), run["rest"].tobytes()), shared))
+        places.append(found | {"home": np.full(len(found["row"]), home.as_py(), np.int32)})
         base.append(len(shared))
     base = np.concatenate(([0], np.cumsum(base)))
     record = np.empty(base[-1], np.int64)
@@ -333,7 +334,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     result.
     """
     spark = documents.sparkSession
-    count = parts.part_count(spark)
+    count, ranges = parts.part_count(spark), parts.range_count(spark)
     others = [c for c in documents.columns if c not in NEW_COLUMNS]
     carried = [f"column{i}" for i in range(len(others))]
     id_ = F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID))
@@ -342,7 +343,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     packed = parts.to_parts(texts, "id", count)
 
     home = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("home")
-    anchors = texts.select("id", "text", home).mapInArrow(_anchor_rows(count), parts.PACKED)
+    anchors = texts.select("id", "text", home).mapInArrow(_anchor_rows(ranges), parts.PACKED)
     shared = anchors.groupBy("part").applyInArrow(_shared_anchors, parts.PACKED)
     runs = parts.join_parts(packed, shared, _sorted_runs, RUNS)
     spans = runs.groupBy("part").applyInArrow(_repeated_spans, parts.PACKED)

@@ -22,17 +22,13 @@ PACKED = "part int, packed binary"
 _COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=3), zstandard.ZstdDecompressor()
 
 
-#: Parts for each shuffle partition; a task holds one part at a time.
+#: Parts, and ranges of hashes, for each shuffle partition; a task holds one of them at a time.
 PARTS_PER_PARTITION = 2
 
 
-def range_count(spark: SparkSession) -> int:
-    """One range of hashes for each shuffle partition, a setting that follows the input's size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def part_count(spark: SparkSession) -> int:
-    return PARTS_PER_PARTITION * range_count(spark)
+    """Follows the number of shuffle partitions, and with it the input's size."""
+    return PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pack_table(table: pa.Table) -> bytes:

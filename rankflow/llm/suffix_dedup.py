@@ -259,6 +259,7 @@ def _repeated_spans(runs: pa.Table) -> pa.Table:
             group.append(group[-1] + (shared < HEAD + GRAM) if strings else 0)
             strings.append(string)
         record[base[run] + at] = len(strings) - 1
+    loaded.clear()
     first, count, windows = _window_classes(strings, np.array(group))
     length = np.fromiter(map(len, strings), np.int64, len(strings)) - HEAD - 2
     own = record[np.concatenate([p["item"] + b for p, b in zip(places, base)])]
@@ -334,7 +335,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     result.
     """
     spark = documents.sparkSession
-    count, ranges = parts.part_count(spark), parts.range_count(spark)
+    count = parts.part_count(spark)
     others = [c for c in documents.columns if c not in NEW_COLUMNS]
     carried = [f"column{i}" for i in range(len(others))]
     id_ = F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID))
@@ -343,7 +344,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     packed = parts.to_parts(texts, "id", count)
 
     home = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("home")
-    anchors = texts.select("id", "text", home).mapInArrow(_anchor_rows(ranges), parts.PACKED)
+    anchors = texts.select("id", "text", home).mapInArrow(_anchor_rows(count), parts.PACKED)
     shared = anchors.groupBy("part").applyInArrow(_shared_anchors, parts.PACKED)
     runs = parts.join_parts(packed, shared, _sorted_runs, RUNS)
     spans = runs.groupBy("part").applyInArrow(_repeated_spans, parts.PACKED)

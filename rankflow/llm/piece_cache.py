@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 #: Pieces that a Python worker remembers. Beyond them, pieces are encoded once for each batch.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 class PieceCache:

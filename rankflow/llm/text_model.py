@@ -24,7 +24,7 @@ CHARACTERS = 4
 #: Weight of a text's share of one character n-gram.
 SHARE_SCALE = 40.0
 #: Labelled rows used for fitting; every fifth of them is held out for calibration.
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 2500
 ROUNDS = 80
 #: Labelled texts that an n-gram must occur in to get a weight.
 LEAST_TEXTS = 8
@@ -152,6 +152,7 @@ def fit_text_models(labelled: DataFrame, labels: list[str], rows: int = TRAINING
     feature, value = lists["feature"].flatten().to_numpy(), lists["value"].flatten().to_numpy()
     common = np.bincount(feature)[feature] >= LEAST_TEXTS
     row, feature, value = row[common], feature[common], value[common]
+    del table, lists, common
     return [_fit_one(known[:, i].astype(float), row, feature, value) for i in range(len(labels))]
 
 

@@ -45,7 +45,7 @@ class WordEncoder:
         special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self._words = PieceCache(self._encode_all)
-        self._pieces = PieceCache(self._encode_pieces)
+        self._pieces = PieceCache(self._encode_pieces, 600_000)
         self._units = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
@@ -98,7 +98,7 @@ def _records(definition: str, dictionary: bytes, end_id: int):
         encoder = _encoder(definition)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(dictionary))
         file, done, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
-        for batch in text_arrays.slices(batches, "text", 4 << 20):
+        for batch in text_arrays.slices(batches, "text", 8 << 20):
             ids = [x + end for x in encoder.encode(batch["text"].fill_null("").to_pylist())]
             size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             starts = done + np.cumsum(size) - size

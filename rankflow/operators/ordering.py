@@ -68,5 +68,5 @@ def positions_within_groups(
     # a null group is a group of its own, so the join is null-safe
     cond = (rows["_pid"] == runs["_rpid"]) & rows[group_col].eqNullSafe(runs["_rgroup"])
     joined = rows.join(runs, cond, "inner")
-    position = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
+    position = F.col("_offset") + F.col("_row") - F.col("_first") + 1
     return joined.withColumn(position_col, position).drop("_pid", "_row", "_first", "_offset", "_rpid", "_rgroup")

@@ -24,11 +24,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_hour(ts: Column) -> Column:
-    """The timestamp truncated to its UTC hour."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
-
-
 def _edges(links: DataFrame) -> DataFrame:
     return links.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 

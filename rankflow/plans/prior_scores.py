@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankflow.plans.link_ranking import link_ranks, rank_link_feed
 from rankflow.plans.pagerank import build_graph, run_ranking
 from rankflow.operators import graph as graph_ops
-from rankflow.session import work_dir
+from rankflow.session import LineageCutter, work_dir
 from rankflow.sources.links import SINK_ID, link_edges
-from rankflow.sources.priors import dropped_prior_scores, latest_prior_scores, normalized_prior_scores, usable_score
+from rankflow.sources.priors import dropped_prior_scores, latest_prior_rows, latest_prior_scores, normalized_prior_scores, usable_score
 from rankflow.sources.tables import read_table
 
 
-def normalize_prior_ranks(spark: SparkSession, root: str) -> DataFrame:
-    """Positive latest scores scaled to sum to 1: a valid start-rank table."""
-    return normalized_prior_scores(read_table(spark, root, "prior_ranks"))
+def normalize_scores(prior: DataFrame, dropped_path: str) -> DataFrame:
+    """Positive latest scores scaled to sum to 1; ids left out are written with the reason."""
+    dropped_prior_scores(prior).write.parquet(dropped_path)
+    return normalized_prior_scores(prior)
 
 
-def prior_scores_dropped(spark: SparkSession, root: str) -> DataFrame:
-    """Ids left out of the normalised table, with the reason."""
-    return dropped_prior_scores(read_table(spark, root, "prior_ranks"))
+def normalize_prior_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """The stored earlier scores as a valid start-rank table."""
+    return normalize_scores(read_table(spark, root, "prior_ranks"), f"{work_dir(spark, 'normalized-ranks')}/dropped")
 
 
 def attach_prior_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -80,29 +83,30 @@ def prior_biased_rank(spark: SparkSession, root: str, iterations: int = 10, damp
     return run_ranking(graph, iterations, damping, start=start, teleport=teleport).ranks
 
 
-def merge_rank_table(spark: SparkSession, ranks: DataFrame, prior: DataFrame, table_path: str, merged_at=None) -> DataFrame:
-    """Upsert new ranks into a table of earlier scores and write it.
+def merge_rank_table(spark: SparkSession, ranks: DataFrame, prior: DataFrame, table_path: str, merged_at: datetime | None = None) -> DataFrame:
+    """Upsert new ranks into a table of earlier scores, written as its next version.
 
-    Ids ranked anew take the new rank (``source = 'new'``) and are stamped
-    with the merge time; others keep their latest earlier score as stored
-    (``'prior'``).  Merging the result again with the same ranks changes
-    nothing but the stamps of the replaced rows.
+    The new version has the score table's columns (``node_id``, ``rank``,
+    ``computed_at``), so that the next merge can take it as input.  Ids ranked
+    anew take the new rank, stamped with the merge time; others keep their
+    latest earlier row.  Returns ``(id, rank, source)`` with source ``new`` or
+    ``prior``; merging the same ranks again returns the same rows.
     """
-    old = latest_prior_scores(prior).select("id", F.col("rank").alias("old_rank"))
+    old = latest_prior_rows(prior).select("id", F.col("rank").alias("old_rank"), "computed_at")
     new = ranks.select("id", F.col("rank").alias("new_rank"))
-    stamp = F.current_timestamp() if merged_at is None else F.lit(merged_at).cast("timestamp")
+    is_new = F.col("new_rank").isNotNull()
     merged = new.join(old, "id", "full").select(
         "id",
-        F.when(F.col("new_rank").isNotNull(), F.col("new_rank")).otherwise(F.col("old_rank")).alias("rank"),
-        F.when(F.col("new_rank").isNotNull(), F.lit("new")).otherwise(F.lit("prior")).alias("source"),
-        F.when(F.col("new_rank").isNotNull(), stamp).alias("merged_at"),
+        F.when(is_new, F.col("new_rank")).otherwise(F.col("old_rank")).alias("rank"),
+        F.when(is_new, F.lit(merged_at or datetime.now(timezone.utc))).otherwise(F.col("computed_at")).alias("computed_at"),
+        F.when(is_new, F.lit("new")).otherwise(F.lit("prior")).alias("source"),
     )
-    merged.write.mode("errorifexists").parquet(table_path)
-    return spark.read.parquet(table_path)
+    merged = LineageCutter(spark, "merge").cut(merged, "rows")
+    merged.select(F.col("id").alias("node_id"), "rank", "computed_at").write.parquet(table_path)
+    return merged.select("id", "rank", "source")
 
 
 def merge_link_ranks_into_prior(spark: SparkSession, root: str) -> DataFrame:
     """Upsert fresh link-graph ranks into the earlier scores; returns ``(id, rank, source)``."""
     ranks = link_ranks(spark, root)
-    table = merge_rank_table(spark, ranks, read_table(spark, root, "prior_ranks"), work_dir(spark, "merged-ranks"))
-    return table.select("id", "rank", "source")
+    return merge_rank_table(spark, ranks, read_table(spark, root, "prior_ranks"), work_dir(spark, "merged-ranks"))

@@ -231,7 +231,7 @@ def export_rank_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_chain_graph(
-    spark: SparkSession, k: int, output_path: str, iterations: int = 3, damping: float = DEFAULT_DAMPING, mode: str = "overwrite"
+    spark: SparkSession, k: int, output_path: str, iterations: int = 3, damping: float = DEFAULT_DAMPING, mode: str = "errorifexists"
 ) -> DataFrame:
     """Generate the chain graph, rank it and save one rank-text file sorted by id."""
     graph = build_graph(chain_edges(spark, k), sink=0)

@@ -55,12 +55,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used for commit marks of snapshots)."""
-    fs, hpath = _hadoop_path(spark, path)
-    fs.create(hpath, False).close()
-
-
 class LineageCutter:
     """Materialises successive states of one iterative job as Parquet tables.
 

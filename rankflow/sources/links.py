@@ -36,10 +36,3 @@ def valid_links(links: DataFrame, sink_id: int | None = SINK_ID) -> DataFrame:
 def link_edges(links: DataFrame, sink_id: int | None = SINK_ID) -> DataFrame:
     """Edge table ``(src, dst)`` of the valid rows; every row is one edge."""
     return valid_links(links, sink_id).select("src", "dst")
-
-
-def write_quarantined(links: DataFrame, valid_path: str, rejected_path: str, sink_id: int | None = SINK_ID, mode: str = "errorifexists") -> None:
-    """Write valid rows and rejected rows (with their reason) to two tables."""
-    tagged = quarantine_links(links, sink_id)
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(valid_path)
-    tagged.where(F.col("reason").isNotNull()).write.mode(mode).parquet(rejected_path)

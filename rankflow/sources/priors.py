@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_prior_scores(prior: DataFrame, tie_larger_rank: bool = False) -> DataFrame:
-    """``(id, rank)``: the rank of each node's row with the latest ``computed_at``.
+def latest_prior_rows(prior: DataFrame, tie_larger_rank: bool = False) -> DataFrame:
+    """``(id, rank, computed_at)`` of each node's row with the latest ``computed_at``.
 
     The rank is returned as stored (it may be null, NaN, negative or 0).
     ``tie_larger_rank`` breaks ties of ``computed_at`` towards the larger rank
@@ -20,7 +20,12 @@ def latest_prior_scores(prior: DataFrame, tie_larger_rank: bool = False) -> Data
         rank_key.alias("rk"),
         F.col("rank").alias("rank"),
     )
-    return prior.groupBy(F.col("node_id").alias("id")).agg(F.max(pick).alias("p")).select("id", F.col("p.rank").alias("rank"))
+    return prior.groupBy(F.col("node_id").alias("id")).agg(F.max(pick).alias("p")).select("id", F.col("p.rank").alias("rank"), F.col("p.t").alias("computed_at"))
+
+
+def latest_prior_scores(prior: DataFrame, tie_larger_rank: bool = False) -> DataFrame:
+    """``(id, rank)`` of the latest rows."""
+    return latest_prior_rows(prior, tie_larger_rank).select("id", "rank")
 
 
 def usable_score(col):

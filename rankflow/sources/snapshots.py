@@ -28,11 +28,6 @@ def last_committed(commits: DataFrame) -> DataFrame:
     return commits.groupBy("run_id").agg(F.max("iteration").alias("iteration"))
 
 
-def committed_snapshots(snapshots: DataFrame, commits: DataFrame) -> DataFrame:
-    """Distinct snapshot rows of committed iterations only."""
-    return distinct_snapshots(snapshots).join(committed_iterations(commits), ["run_id", "iteration"], "left_semi")
-
-
 def latest_run_state(snapshots: DataFrame, commits: DataFrame) -> DataFrame:
     """``(run_id, iteration, id, rank, neighbors)`` of each run's last committed iteration."""
     last = last_committed(commits)

@@ -15,34 +15,31 @@ from rankflow.operators.ordering import top_k_per_group
 from rankflow.plans.link_changes import change_rejection_reason, normalized_op, prior_start
 from rankflow.plans.link_reports import utc_date
 from rankflow.plans.pagerank import build_graph, run_ranking
-from rankflow.session import work_dir
+from rankflow.session import path_exists, work_dir
 from rankflow.sources.links import SINK_ID, link_rejection_reason
 from rankflow.sources.vertex_text import parse_vertex_lines
-from rankflow.streaming.tables import read_latest, read_stream, read_versions, run_to_completion, write_batch
+from rankflow.streaming.tables import FILES_PER_BATCH, read_latest, read_stream, read_versions, run_to_completion, write_batch, write_new_rows
 
-LATE_LIMIT = "2 days"
 LATE_LIMIT_SECONDS = 2 * 86_400
-DEDUPE_HORIZON = "10 days"
+LINK_ROW = "src bigint, dst bigint, seen_at timestamp, loaded_at timestamp"
 
 
-def links_to_edges(spark: SparkSession, links_path: str, out: str) -> DataFrame:
+def links_to_edges(spark: SparkSession, links_path: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Ingest the link feed into a clean edge table and a quarantine table.
 
-    A re-delivered row (all four columns equal) is kept once: copies share
-    their arrival time, so de-duplication state is bounded by a watermark on
-    ``loaded_at``.  Parallel edges with other times stay separate rows.
+    A re-delivered row (all four columns equal) is kept once, also if it comes
+    again much later or files land out of order.  Parallel edges with other
+    times stay separate rows.
     """
-    stream = read_stream(spark, links_path).withColumn("reason", link_rejection_reason(SINK_ID))
-    deduped = stream.withWatermark("loaded_at", DEDUPE_HORIZON).dropDuplicates(["src", "dst", "seen_at", "loaded_at"])
+    stream = read_stream(spark, links_path, files_per_batch).withColumn("reason", link_rejection_reason(SINK_ID))
+    keys = ["src", "dst", "seen_at", "loaded_at"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch.where(F.col("reason").isNull()).drop("reason"), f"{out}/edges", batch_id)
-        write_batch(batch.where(F.col("reason").isNotNull()), f"{out}/rejected", batch_id)
-        batch.unpersist()
+        write_new_rows(batch.where(F.col("reason").isNull()).drop("reason"), f"{out}/edges", batch_id, keys, "loaded_at")
+        write_new_rows(batch.where(F.col("reason").isNotNull()), f"{out}/rejected", batch_id, keys, "loaded_at")
 
-    run_to_completion(deduped, f"{out}/checkpoint", on_batch, "append")
-    return read_versions(spark, f"{out}/edges", "src bigint, dst bigint, seen_at timestamp, loaded_at timestamp").drop("batch_id")
+    run_to_completion(stream, f"{out}/checkpoint", on_batch, "append")
+    return read_versions(spark, f"{out}/edges", LINK_ROW).select("src", "dst", "seen_at", "loaded_at")
 
 
 def _counted_links(stream: DataFrame) -> DataFrame:
@@ -56,53 +53,41 @@ def _counted_links(stream: DataFrame) -> DataFrame:
     return stream.withColumn("_usable", ok).withColumn("_late", lag > F.lit(LATE_LIMIT_SECONDS * 1_000_000))
 
 
-def in_degree_windows(spark: SparkSession, links_path: str, out: str) -> DataFrame:
+def in_degree_windows(spark: SparkSession, links_path: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Hourly in-link counts per destination by event time; late rows go to a side table.
 
-    A row arriving more than two days after it was seen is late.  Because the
-    feed arrives in ``loaded_at`` order, the watermark never overtakes a row
-    that is not late, so no counted row is dropped.  Counts are upserted per
-    micro-batch; the table read back holds each window's final count.
+    A row arriving more than two days after it was seen is late, which each
+    row shows by itself.  Every micro-batch stores its own partial counts, so
+    no row depends on the order in which files land.  The result has every
+    window once, with the sum of its parts, when the input has ended.
     """
-    stream = _counted_links(read_stream(spark, links_path))
-    counted = stream.where(F.col("_usable") & ~F.col("_late"))
-    windows = (
-        counted.withWatermark("seen_at", LATE_LIMIT)
-        .groupBy(F.window("seen_at", "1 hour").alias("w"), "dst")
-        .agg(F.count(F.lit(1)).alias("links"))
-        .select(F.col("w.start").alias("window_start"), "dst", "links")
-    )
+    stream = _counted_links(read_stream(spark, links_path, files_per_batch)).where("_usable")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/windows", batch_id)
-
-    run_to_completion(windows, f"{out}/checkpoint", on_batch, "update")
-
-    late = stream.where(F.col("_usable") & F.col("_late")).drop("_usable", "_late")
-
-    def on_late(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/late", batch_id)
+        hour = F.window("seen_at", "1 hour").start.alias("window_start")
+        write_batch(batch.where(~F.col("_late")).groupBy(hour, "dst").agg(F.count(F.lit(1)).alias("links")), f"{out}/windows", batch_id)
+        write_batch(batch.where("_late").drop("_usable", "_late"), f"{out}/late", batch_id)
 
-    run_to_completion(late, f"{out}/late-checkpoint", on_late, "append")
-    latest = read_latest(spark, f"{out}/windows", ["window_start", "dst"], "window_start timestamp, dst bigint, links bigint")
-    return latest.select("window_start", "dst", "links")
+    run_to_completion(stream, f"{out}/checkpoint", on_batch, "append")
+    partial = read_versions(spark, f"{out}/windows", "window_start timestamp, dst bigint, links bigint")
+    return partial.groupBy("window_start", "dst").agg(F.sum("links").alias("links"))
 
 
-def top_linked_hourly(spark: SparkSession, links_path: str, out: str, k: int = 10) -> DataFrame:
+def top_linked_hourly(spark: SparkSession, links_path: str, out: str, k: int = 10, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The ``k`` most-linked destinations of every hour, from the streamed window counts."""
-    windows = in_degree_windows(spark, links_path, out)
+    windows = in_degree_windows(spark, links_path, out, files_per_batch)
     top = top_k_per_group(windows, ["window_start"], [F.col("links").desc(), F.col("dst").asc()], k, salt_on="dst")
     return top.select("window_start", "position", "dst", "links")
 
 
-def link_change_state(spark: SparkSession, changes_path: str, out: str) -> DataFrame:
+def link_change_state(spark: SparkSession, changes_path: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Present/absent state of every changed edge, kept by a streaming aggregation.
 
     The winning change of an edge is the one with the latest ``changed_at``
     (ties: larger ``change_id``), a maximum that replays, late rows and
     arrival order cannot change.  Invalid changes go to a quarantine table.
     """
-    stream = read_stream(spark, changes_path).withColumn("reason", change_rejection_reason())
+    stream = read_stream(spark, changes_path, files_per_batch).withColumn("reason", change_rejection_reason())
     valid = stream.where(F.col("reason").isNull())
     pick = F.struct(F.col("changed_at").alias("t"), F.col("change_id").alias("c"), normalized_op().alias("op"))
     state = valid.groupBy("src", "dst").agg(F.max(pick).alias("w")).select(
@@ -122,9 +107,9 @@ def link_change_state(spark: SparkSession, changes_path: str, out: str) -> DataF
     return read_latest(spark, f"{out}/state", ["src", "dst"], "src bigint, dst bigint, present boolean, changed_at timestamp")
 
 
-def new_vertices(spark: SparkSession, links_path: str, out: str) -> DataFrame:
+def new_vertices(spark: SparkSession, links_path: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """First arrival of every vertex and the number of rows naming it."""
-    stream = read_stream(spark, links_path)
+    stream = read_stream(spark, links_path, files_per_batch)
     ids = stream.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("id"), "loaded_at").where(
         F.col("id").isNotNull() & (F.col("id") != F.lit(SINK_ID))
     )
@@ -137,36 +122,34 @@ def new_vertices(spark: SparkSession, links_path: str, out: str) -> DataFrame:
     return read_latest(spark, f"{out}/vertices", ["id"], "id bigint, first_loaded_at timestamp, rows bigint")
 
 
-def change_counts(spark: SparkSession, changes_path: str, out: str) -> DataFrame:
+def change_counts(spark: SparkSession, changes_path: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Daily counts of valid additions, removals and late changes by event time.
 
-    Replays are exact copies with the same arrival time; they are dropped
-    with de-duplication state bounded by a watermark on ``arrived_at``.
+    Replays are exact copies with the same arrival time; each change is stored
+    once, whenever its copies come, and counted when the table is read.
     """
-    stream = read_stream(spark, changes_path).where(change_rejection_reason().isNull())
-    once = stream.withWatermark("arrived_at", DEDUPE_HORIZON).dropDuplicates(["change_id", "arrived_at"])
-    late = (F.unix_micros("arrived_at") - F.unix_micros("changed_at")) > F.lit(86_400 * 1_000_000)
-    counts = once.groupBy(utc_date(F.col("changed_at")).alias("day")).agg(
-        F.sum(F.when(normalized_op() == "add", 1).otherwise(0)).cast("long").alias("adds"),
-        F.sum(F.when(normalized_op() == "remove", 1).otherwise(0)).cast("long").alias("removes"),
-        F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late"),
-    )
+    stream = read_stream(spark, changes_path, files_per_batch).where(change_rejection_reason().isNull())
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/days", batch_id)
+        changes = batch.select("change_id", "arrived_at", "changed_at", normalized_op().alias("op"))
+        write_new_rows(changes, f"{out}/changes", batch_id, ["change_id", "arrived_at"], "arrived_at")
 
-    run_to_completion(counts, f"{out}/checkpoint", on_batch, "update")
-    return read_latest(spark, f"{out}/days", ["day"], "day date, adds bigint, removes bigint, late bigint")
+    run_to_completion(stream, f"{out}/checkpoint", on_batch, "append")
+    changes = read_versions(spark, f"{out}/changes", "change_id bigint, arrived_at timestamp, changed_at timestamp, op string")
+    late = (F.unix_micros("arrived_at") - F.unix_micros("changed_at")) > F.lit(86_400 * 1_000_000)
+    return changes.groupBy(utc_date(F.col("changed_at")).alias("day")).agg(
+        F.count_if(F.col("op") == "add").alias("adds"), F.count_if(F.col("op") == "remove").alias("removes"), F.count_if(late).alias("late")
+    )
 
 
-def vertex_lines_ingest(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def vertex_lines_ingest(spark: SparkSession, lines_path: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parse vertex text as it lands; records whose lines disagree are held back.
 
     Per id the smallest and largest parsed record are kept as streaming
     state, so a conflicting line arriving much later still removes the id.
     Malformed lines go to a quarantine table.
     """
-    parsed = parse_vertex_lines(read_stream(spark, lines_path))
+    parsed = parse_vertex_lines(read_stream(spark, lines_path, files_per_batch))
     rec = F.struct("rank", "neighbors")
     per_id = parsed.where(F.col("reason").isNull()).groupBy("id").agg(F.min(rec).alias("lo"), F.max(rec).alias("hi"))
 
@@ -189,6 +172,13 @@ def vertex_lines_ingest(spark: SparkSession, lines_path: str, out: str) -> DataF
     return latest.where(F.col("lo") == F.col("hi")).select("id", F.col("lo.rank").alias("rank"), F.col("lo.neighbors").alias("neighbors"))
 
 
+def _share_of_mass(graph, prior: DataFrame) -> DataFrame | None:
+    """Earlier ranks of the graph's vertices, scaled to sum to 1; none if they hold no mass."""
+    known = prior.join(graph.vertices.select("id"), "id", "left_semi")
+    total = known.agg(F.sum("rank")).first()[0]
+    return known.select("id", (F.col("rank") / total).alias("rank")) if total else None
+
+
 def continuous_rank_refresh(
     spark: SparkSession,
     links: DataFrame,
@@ -197,48 +187,45 @@ def continuous_rank_refresh(
     out: str,
     iterations: int = 10,
     damping: float = 0.85,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep link-graph ranks current while edge changes stream in.
 
-    The edge table starts as the distinct links.  Every micro-batch of
-    changes is merged into it (latest change per edge wins, replays count
-    once) and the graph is re-ranked starting from the previous ranks, so a
-    small batch of changes needs few updates to settle.  Edge tables and
-    ranks are written per batch; the latest ranks are returned.
+    The edge table starts as the distinct links.  Every edge keeps its latest
+    change, removals included, so that an older change arriving late can't
+    undo a newer one.  After each micro-batch the graph is re-ranked from the
+    previous ranks, scaled to sum to 1.  A stopped job goes on with the same
+    folder; the latest ranks are returned.
     """
-    edges_root = f"{out}/edges"
-    ranks_root = f"{out}/ranks"
-    base = links.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
-    base.write.parquet(f"{edges_root}/batch_id=-1")
-    start.select("id", "rank").write.parquet(f"{ranks_root}/batch_id=-1")
+    edges_root, ranks_root = f"{out}/edges", f"{out}/ranks"
+    if not path_exists(spark, f"{ranks_root}/batch_id=-1/_SUCCESS"):
+        base = links.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
+        never = F.struct(F.lit(None).cast("timestamp").alias("t"), F.lit(None).cast("long").alias("c"), F.lit("add").alias("op"))
+        write_batch(base.withColumn("last", never), edges_root, -1)
+        write_batch(start.select("id", "rank"), ranks_root, -1)
     pick = F.struct(F.col("changed_at").alias("t"), F.col("change_id").alias("c"), normalized_op().alias("op"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        done = sorted(int(str(p).rsplit("=", 1)[1]) for p in _listing(spark, edges_root))
-        previous = max(v for v in done if v < batch_id) if any(v < batch_id for v in done) else -1
-        current = spark.read.parquet(f"{edges_root}/batch_id={previous}")
-        last = batch.where(change_rejection_reason().isNull()).groupBy("src", "dst").agg(F.max(pick).alias("w"))
-        merged = current.withColumn("_base", F.lit(True)).join(
-            last.select("src", "dst", (F.col("w.op") == "add").alias("present")), ["src", "dst"], "full"
-        )
-        edges = merged.where(F.coalesce("present", "_base")).select("src", "dst")
-        edges.write.mode("overwrite").parquet(f"{edges_root}/batch_id={batch_id}")
-        fresh = spark.read.parquet(f"{edges_root}/batch_id={batch_id}")
-        prior = spark.read.parquet(f"{ranks_root}/batch_id={previous}")
-        graph = build_graph(fresh.where(F.col("src") != F.lit(SINK_ID)), sink=SINK_ID, invalid_edges="drop")
-        ranks = run_ranking(graph, iterations, damping, start=prior).ranks
-        ranks.write.mode("overwrite").parquet(f"{ranks_root}/batch_id={batch_id}")
-
-    run_to_completion(read_stream(spark, changes_path), f"{out}/checkpoint", on_batch, "append")
-    versions = sorted(int(str(p).rsplit("=", 1)[1]) for p in _listing(spark, ranks_root))
-    return spark.read.parquet(f"{ranks_root}/batch_id={versions[-1]}")
-
-
-def _listing(spark: SparkSession, folder: str) -> list[str]:
+        previous = max(n for n in _batches(spark, ranks_root) if n < batch_id)
+        changed = batch.where(change_rejection_reason().isNull()).select("src", "dst", pick.alias("last"))
+        both = spark.read.parquet(f"{edges_root}/batch_id={previous}").unionByName(changed)
+        write_batch(both.groupBy("src", "dst").agg(F.max("last").alias("last")), edges_root, batch_id)
+        present = spark.read.parquet(f"{edges_root}/batch_id={batch_id}").where("last.op = 'add'").select("src", "dst")
+        graph = build_graph(present.where(F.col("src") != F.lit(SINK_ID)), sink=SINK_ID, invalid_edges="drop")
+        prior = _share_of_mass(graph, spark.read.parquet(f"{ranks_root}/batch_id={previous}"))
+        write_batch(run_ranking(graph, iterations, damping, start=prior).ranks, ranks_root, batch_id)
+
+    run_to_completion(read_stream(spark, changes_path, files_per_batch), f"{out}/checkpoint", on_batch, "append")
+    return spark.read.parquet(f"{ranks_root}/batch_id={max(_batches(spark, ranks_root))}")
+
+
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the completely written versions of a table."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() and "=" in s.getPath().getName()]
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return [int(n.split("=")[1]) for n in names if "=" in n and path_exists(spark, f"{folder}/{n}/_SUCCESS")]
 
 
 def _path(root: str, name: str) -> str:

@@ -20,17 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rankflow.session import path_exists
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Files of one micro-batch: bounds its work, and what a stop can lose.
+FILES_PER_BATCH = 200
+
+
+def read_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of a folder, or a single Parquet file.
 
     The schema is taken from the files' footers once; a streaming source
     never infers it per batch.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if path.rstrip("/").endswith(".parquet") and not _is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -49,17 +52,30 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_versions(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All rows of a batch-versioned table, with ``batch_id``; empty if nothing was written."""
-    try:
-        return spark.read.parquet(table)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema + ", batch_id int")
+def write_new_rows(df: DataFrame, table: str, batch_id: int, keys: Sequence[str], arrival: str) -> None:
+    """Write the rows of a micro-batch that no other batch has written, each once.
+
+    Rows are stored by the day of their arrival time, which is part of the
+    keys, so that a batch is compared with the days that it touches only, however
+    old they are.  An earlier attempt of the same batch doesn't count.
+    """
+    once = df.dropDuplicates(list(keys)).withColumn("day", F.to_date(arrival))
+    if path_exists(df.sparkSession, table):
+        days = [r.day for r in once.select("day").distinct().collect()]  # one value for each day
+        stored = df.sparkSession.read.parquet(table).where((F.col("batch_id") != batch_id) & F.col("day").isin(days)).select(*keys)
+        same = [once[k].eqNullSafe(stored[k]) for k in keys]
+        once = once.join(stored, same, "left_anti")
+    once.write.mode("overwrite").partitionBy("day").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_versions(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All rows of a batch-versioned table, with ``batch_id``; empty if no batch was written yet."""
+    if path_exists(spark, table):
+        return spark.read.schema(f"{schema}, batch_id int").parquet(table)
+    return spark.createDataFrame([], f"{schema}, batch_id int")
 
 
-def read_latest(spark: SparkSession, table: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+def read_latest(spark: SparkSession, table: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The latest version of every key of an upserted batch-versioned table."""
     rows = read_versions(spark, table, schema)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]

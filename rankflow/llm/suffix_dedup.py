@@ -10,6 +10,7 @@ tree that starts every comparison behind the prefix already known to be equal.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ HEAD = 4
 #: Ends each half of a suffix record; no UTF-8 text holds this byte.
 END = b"\xff"
 LAST_ID = 2**63 - 1
+#: Windows of all places compared at a time, so that a frequent passage needs no more memory.
+WINDOWS_AT_ONCE = 300_000
 
 RUNS = "part int, home int, items binary, places binary"
 NEW_COLUMNS = ("n_bytes", "n_removed", "n_spans", "kept")
@@ -220,7 +223,7 @@ def _window_classes(strings: list[bytes], group: np.ndarray) -> tuple[np.ndarray
     the window for every entry.  A record alone in its group needs one entry.
     """
     size = np.bincount(group)[group]
-    first, count, windows = [], [], []
+    first, count, windows = [], [], array("q")
     seen: dict[bytes, int] = {}
     last, number = -1, 0
     for record, own, alone in zip(strings, group.tolist(), (size == 1).tolist()):
@@ -270,19 +273,25 @@ def _repeated_spans(runs: pa.Table) -> pa.Table:
     holder = np.full(windows.max() + 1, LAST_ID)
     np.minimum.at(holder, windows, np.repeat(earliest, count))
 
-    instance = np.repeat(np.arange(len(own)), count[own])
-    offset = text_arrays.ranges(count[own])
-    hit = holder[windows[first[own[instance]] + offset]] < ids[instance]
-    instance, offset = instance[hit], offset[hit]
-    joined = np.zeros(len(instance), bool)
-    joined[1:] = (np.diff(instance) == 0) & (np.diff(offset) == 1)
-    begin = np.flatnonzero(~joined)
-    last = np.append(begin[1:], len(instance))[: len(begin)] - 1
-    who = instance[begin]
-    whole = count[own[who]] == 1  # one entry stands for all windows of the record
-    end = np.where(whole, length[own[who]], offset[last] + WINDOW)
-    rows = parts.packed_rows(home[who], row=row[who], start=(start[who] + offset[begin]).astype(np.int32), end=(start[who] + end).astype(np.int32))
-    return pa.Table.from_batches(rows, pa.schema([("part", pa.int32()), ("packed", pa.binary())]))
+    portion = np.cumsum(count[own]) // WINDOWS_AT_ONCE
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(portion)) + 1, [len(own)]))
+    found = []
+    for first_place, last_place in zip(cuts[:-1], cuts[1:]):
+        own_places = np.arange(first_place, last_place)
+        instance = np.repeat(own_places, count[own[own_places]])
+        offset = text_arrays.ranges(count[own[own_places]])
+        hit = holder[windows[first[own[instance]] + offset]] < ids[instance]
+        instance, offset = instance[hit], offset[hit]
+        joined = np.zeros(len(instance), bool)
+        joined[1:] = (np.diff(instance) == 0) & (np.diff(offset) == 1)
+        begin = np.flatnonzero(~joined)
+        last = np.append(begin[1:], len(instance))[: len(begin)] - 1
+        who = instance[begin]
+        whole = count[own[who]] == 1  # one entry stands for all windows of the record
+        end = np.where(whole, length[own[who]], offset[last] + WINDOW)
+        found.append((home[who], row[who], (start[who] + offset[begin]).astype(np.int32), (start[who] + end).astype(np.int32)))
+    home, row, start, end = map(np.concatenate, zip(*found))
+    return pa.Table.from_batches(parts.packed_rows(home, row=row, start=start, end=end), pa.schema([("part", pa.int32()), ("packed", pa.binary())]))
 
 
 def _without_spans(names: list[str]):

@@ -1,6 +1,7 @@
 import hashlib
 from itertools import groupby
 
+from rankflow.llm import suffix_dedup
 from rankflow.llm.suffix_dedup import LAST_ID, merge_runs, front_coded, remove_repeated_passages
 
 
@@ -23,7 +24,8 @@ def expected(rows):
     return sorted(out)
 
 
-def test_matches_a_search_for_every_string(frame, prose):
+def test_matches_a_search_for_every_string(frame, prose, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "WINDOWS_AT_ONCE", 50)
     shared, short = prose(40), prose(5)
     rows = [(i, prose(30) + " " + shared[i % 7 : 200 - 3 * i] + " " + prose(20) + short) for i in range(20)]
     rows += [(30, rows[3][1]), (31, rows[3][1]), (32, rows[3][1][:70] + "é" + rows[3][1][71:])]

@@ -47,9 +47,12 @@ def positions_within_groups(
     group_col: str,
     order: Sequence[Column],
     position_col: str = "position",
+    total_of: str | None = None,
 ) -> DataFrame:
     """Number every row within its group by ``order`` (1 = first).
 
+    ``total_of`` names a column whose sum over the group is added as ``total``.
+
     The rows are sorted globally by ``(group, order)`` with range
     partitioning and written once to the shared work folder, so each
     partition holds consecutive runs of a group.  Per partition and group the
@@ -61,10 +64,12 @@ def positions_within_groups(
     ordered = df.orderBy(F.col(group_col).asc_nulls_first(), *order)
     ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    runs = rows.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    sums = [] if total_of is None else [F.sum(total_of).alias("total")]
+    runs = rows.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"), *sums)
     before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    runs = runs.select(F.col("_pid").alias("_rpid"), F.col(group_col).alias("_rgroup"), "_first", "_offset")
+    whole = [] if total_of is None else [F.sum("total").over(Window.partitionBy(group_col)).alias("total")]
+    runs = runs.select(F.col("_pid").alias("_rpid"), F.col(group_col).alias("_rgroup"), "_first", "_offset", *whole)
     # a null group is a group of its own, so the join is null-safe
     cond = (rows["_pid"] == runs["_rpid"]) & rows[group_col].eqNullSafe(runs["_rgroup"])
     joined = rows.join(runs, cond, "inner")

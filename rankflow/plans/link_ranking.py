@@ -25,7 +25,7 @@ from rankflow.plans.pagerank import (
     run_ranking,
     vertex_messages,
 )
-from rankflow.session import work_dir
+from rankflow.session import LineageCutter, work_dir
 from rankflow.sources.links import SINK_ID, link_edges, quarantine_links
 from rankflow.sources.tables import read_table
 
@@ -105,7 +105,9 @@ def link_inbound_from_start(spark: SparkSession, root: str) -> DataFrame:
     """``(id, mass)`` per vertex: mass flowing in from the uniform start, 0.0 if none."""
     graph, state, _ = _uniform_state(spark, root)
     filled = fill_inbound(state, inbound_mass(edge_contributions(graph, vertex_messages(state))))
-    return filled.select("id", "mass")
+    stored = LineageCutter(spark, "inbound").cut(filled.select("id", "mass"), "mass")
+    graph.release()
+    return stored
 
 
 def link_inbound_by_destination(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +120,9 @@ def link_inbound_by_destination(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("c") > 0)
         .select(F.lit(SINK_ID).cast("long").alias("dst"), "mass")
     )
-    return into_vertices.unionByName(into_sink)
+    stored = LineageCutter(spark, "inbound").cut(into_vertices.unionByName(into_sink), "mass")
+    graph.release()
+    return stored
 
 
 def link_dangling_mass(spark: SparkSession, root: str) -> DataFrame:

@@ -13,10 +13,11 @@ With a teleport vector t (personalised ranking) the update becomes
 
 Execution plan, chosen for graphs far larger than memory:
 
-* Parallel edges are collapsed once into ``(src, dst, weight)`` and the edge
-  table is hash-partitioned by ``(src, salt)`` and cached, so no iteration
-  shuffles the edges; only the small per-vertex messages move.
-* A source with more out-edges than one partition's fair share is split into
+* Parallel edges are collapsed once into a stored table ``(src, dst, weight)``,
+  from which the vertices and the edge splits are derived.  It is
+  hash-partitioned by ``(src, salt)``, sorted and cached, so no iteration
+  shuffles or sorts the edges; only the small per-vertex messages move.
+* A source with more destinations than one partition's fair share is split into
   several salts by a hash of the destination, and its message is replicated
   once per salt.  A hub holding a third of all edges is thereby spread over
   many tasks.  The table of such hubs is broadcast; it has fewer rows than
@@ -63,28 +64,38 @@ def _sink_column(sink) -> Column | None:
 
 @dataclass
 class RankGraph:
-    """A graph prepared for ranking.
+    """A graph prepared for ranking; its tables lie in the shared work folder.
 
-    ``vertices``: group columns, ``id``, ``deg`` (out-edges, sink edges
-    included), ``leak`` and ``salts`` (number of edge splits, 0 without
-    non-sink out-edges).  ``links``: group columns, ``src``, ``salt``,
-    ``dst``, ``weight``; cached and hash-partitioned by group, src and salt.
-    ``params``: group columns and ``n``, plus any per-group settings.
+    ``vertices``: group columns, ``id``, ``deg`` (weight of the out-edges, sink
+    edges included), ``leak`` and ``salts`` (number of edge splits, 0 without
+    non-sink out-edges).  ``params``: group columns and ``n``, plus any
+    per-group settings.
     """
 
     spark: SparkSession
     vertices: DataFrame
-    links: DataFrame
     params: DataFrame
     group_cols: tuple[str, ...]
-    split_threshold: int
-    edge_count: int
-    _released: bool = field(default=False, repr=False)
+    _salted: DataFrame = field(repr=False)
+    _partitions: int = field(repr=False)
+    _links: DataFrame | None = field(default=None, repr=False)
+
+    @property
+    def links(self) -> DataFrame:
+        """Group columns, ``src``, ``salt``, ``dst``, ``weight``.
+
+        Cached on first use, hash-partitioned and sorted by group, src and
+        salt, so that an update neither shuffles nor sorts the edges.
+        """
+        if self._links is None:
+            keys = [*self.group_cols, "src", "salt"]
+            self._links = cache_keeping_partitioning(self._salted.repartition(self._partitions, *keys).sortWithinPartitions(*keys))
+        return self._links
 
     def release(self) -> None:
-        if not self._released:
-            self.links.unpersist()
-            self._released = True
+        if self._links is not None:
+            self._links.unpersist()
+            self._links = None
 
 
 def build_graph(
@@ -96,6 +107,7 @@ def build_graph(
     split_threshold: int | None = None,
     invalid_edges: str = "error",
     group_params: DataFrame | None = None,
+    weight: str | None = None,
 ) -> RankGraph:
     """Prepare an edge table ``(group..., src, dst)`` for ranking.
 
@@ -105,53 +117,53 @@ def build_graph(
     all; it must not contain sink ids.  ``invalid_edges`` decides what happens
     to edges with a null endpoint or leaving the sink: ``"error"`` raises,
     ``"drop"`` ignores them.  ``group_params`` adds per-group settings such as
-    ``damping`` or ``steps`` to ``params``.
+    ``damping`` or ``steps`` to ``params``.  ``weight`` names a column with
+    the positive whole number of parallel edges that a row stands for.
+
+    ``edges`` is evaluated once: repeated pairs are combined map-side and the
+    distinct pairs are written; everything else is derived from that table.
     """
+    if invalid_edges not in ("error", "drop"):
+        raise ValueError("invalid_edges must be 'error' or 'drop'")
     spark = edges.sparkSession
     g = list(group_cols)
+    store = LineageCutter(spark, "graph", keep=3)
     sink_col = _sink_column(sink)
-    from_sink = (sink_col.isNotNull() & (F.col("src") == sink_col)) if sink_col is not None else F.lit(False)
-    bad = F.col("src").isNull() | F.col("dst").isNull() | from_sink
+    is_sink = (lambda end: F.coalesce(F.col(end) == sink_col, F.lit(False))) if sink_col is not None else (lambda end: F.lit(False))
+    pairs = edges.select(
+        *g, "src", "dst", is_sink("src").alias("_from_sink"), is_sink("dst").alias("_to_sink"),
+        (F.lit(1) if weight is None else F.col(weight)).cast("long").alias("weight"),
+    )
+    pairs = store.cut(pairs.groupBy(*g, "src", "dst", "_from_sink", "_to_sink").agg(F.sum("weight").alias("weight")), "pairs")
 
-    checks = edges.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("src").isNull() | F.col("dst").isNull(), 1)), F.lit(0)).alias("nulls"),
-        F.coalesce(F.sum(F.when(from_sink, 1)), F.lit(0)).alias("from_sink"),
+    null_end = F.col("src").isNull() | F.col("dst").isNull()
+    checks = pairs.agg(
+        F.count_if(~null_end & ~F.col("_from_sink")).alias("pairs"),
+        F.coalesce(F.sum(F.when(null_end, F.col("weight"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(F.col("_from_sink"), F.col("weight"))), F.lit(0)).alias("from_sink"),
     ).first()
     if invalid_edges == "error":
         if checks["nulls"]:
             raise ValueError(f"{checks['nulls']} edges have a null endpoint")
         if checks["from_sink"]:
             raise ValueError(f"{checks['from_sink']} edges leave the sink")
-    elif invalid_edges != "drop":
-        raise ValueError("invalid_edges must be 'error' or 'drop'")
-    edge_count = int(checks["rows"] - checks["nulls"] - checks["from_sink"])
+    base = pairs.where(~null_end & ~F.col("_from_sink"))
 
-    to_sink = (sink_col.isNotNull() & (F.col("dst") == sink_col)) if sink_col is not None else F.lit(False)
-    base = edges.where(~bad).select(*g, "src", "dst", to_sink.alias("_to_sink"))
-
-    out_rows = base.select(
-        *g,
-        F.col("src").alias("id"),
-        F.lit(1).cast("long").alias("deg"),
-        F.col("_to_sink").cast("long").alias("sink_edges"),
-    )
-    in_rows = base.where(~F.col("_to_sink")).select(
-        *g, F.col("dst").alias("id"), F.lit(0).cast("long").alias("deg"), F.lit(0).cast("long").alias("sink_edges")
-    )
-    rows = out_rows.unionByName(in_rows)
+    zero = F.lit(0).cast("long")
+    into_sink = F.col("_to_sink").cast("long")
+    rows = base.select(
+        *g, F.col("src").alias("id"), F.col("weight").alias("deg"), (F.col("weight") * into_sink).alias("sink_edges"), (1 - into_sink).alias("fan")
+    ).unionByName(base.where(~F.col("_to_sink")).select(*g, F.col("dst").alias("id"), zero.alias("deg"), zero.alias("sink_edges"), zero.alias("fan")))
     if extra_vertices is not None:
-        extra = extra_vertices.select(
-            *g, F.col("id").cast("long"), F.lit(0).cast("long").alias("deg"), F.lit(0).cast("long").alias("sink_edges")
-        )
+        extra = extra_vertices.select(*g, F.col("id").cast("long"), zero.alias("deg"), zero.alias("sink_edges"), zero.alias("fan"))
         if sink_col is not None and not isinstance(sink, str):
             extra = extra.where(F.col("id") != sink_col)
         rows = rows.unionByName(extra)
-    counted = rows.groupBy(*g, "id").agg(F.sum("deg").alias("deg"), F.sum("sink_edges").alias("sink_edges"))
+    counted = rows.groupBy(*g, "id").agg(*[F.sum(c).alias(c) for c in ("deg", "sink_edges", "fan")])
 
     nparts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    threshold = int(split_threshold or max(1, math.ceil(edge_count / nparts)))
-    out_w = F.col("deg") - F.col("sink_edges")
+    fair_share = max(1, math.ceil(checks["pairs"] / nparts))
+    threshold = int(split_threshold or fair_share)
     vertices = counted.select(
         *g,
         "id",
@@ -159,35 +171,27 @@ def build_graph(
         F.when(F.col("deg") == 0, F.lit(1.0))
         .otherwise(F.try_divide(F.col("sink_edges").cast("double"), F.col("deg").cast("double")))
         .alias("leak"),
-        F.when(out_w == 0, F.lit(0))
-        .when(out_w > threshold, F.ceil(out_w / F.lit(threshold)))
-        .otherwise(F.lit(1))
-        .cast("int")
-        .alias("salts"),
+        F.ceil(F.col("fan") / F.lit(threshold)).cast("int").alias("salts"),
     )
+    vertices = store.cut(vertices, "vertices")
 
-    # Sources split into several salts.  Out-degrees sum to the edge count, so
-    # fewer than edge_count / threshold <= nparts vertices qualify: the table
-    # is bounded by the partition count and safe to broadcast.
+    # Sources split into several salts.  The distinct destinations of all
+    # sources sum to the number of pairs, so fewer than nparts sources exceed
+    # the fair share: their table is safe to broadcast.  A smaller threshold
+    # has no such bound and takes an ordinary join.
     hubs = vertices.where(F.col("salts") > 1).select(*g, F.col("id").alias("src"), "salts")
-    salted = base.where(~F.col("_to_sink")).join(F.broadcast(hubs), [*g, "src"], "left")
-    salted = salted.select(
-        *g,
-        "src",
-        F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("dst"), F.col("salts"))).otherwise(F.lit(0)).cast("int").alias("salt"),
-        "dst",
-    )
-    links = (
-        salted.repartition(nparts, *g, "src", "salt")
-        .groupBy(*g, "src", "salt", "dst")
-        .agg(F.count(F.lit(1)).alias("weight"))
+    if threshold >= fair_share:
+        hubs = F.broadcast(hubs)
+    salted = base.where(~F.col("_to_sink")).join(hubs, [*g, "src"], "left").select(
+        *g, "src", F.coalesce(F.pmod(F.xxhash64("dst"), F.col("salts")), F.lit(0)).cast("int").alias("salt"), "dst", "weight"
     )
-    links = cache_keeping_partitioning(links)
 
     params = vertices.groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
     if group_params is not None:
         params = params.join(group_params, g, "inner")
-    return RankGraph(spark, vertices, links, params, tuple(g), threshold, edge_count)
+    if g:
+        params = store.cut(params, "params")
+    return RankGraph(spark, vertices, params, tuple(g), salted, nparts)
 
 
 def cache_keeping_partitioning(df: DataFrame) -> DataFrame:

@@ -393,3 +393,36 @@ LINK_CONVERGENCE_PROFILE_SQL = unrolled_rank_sql(
         for i in range(1, 11)
     ),
 )
+
+# Ranks of hosts whose page links to other hosts all count: one edge per page link.
+_HOST_OF = "(SELECT node_id, host FROM nd WHERE host IS NOT NULL)"
+WEIGHTED_HOST_RANK_SQL = unrolled_rank_sql(
+    f"SELECT a.host AS src, b.host AS dst FROM links JOIN {_HOST_OF} a ON a.node_id = src JOIN {_HOST_OF} b ON b.node_id = dst "
+    "WHERE src <> 0 AND dst <> 0 AND a.host <> b.host",
+    10,
+    sink=None,
+    prefix=_NODE,
+    final="SELECT id AS host, rank FROM r10",
+)
+# Rank that each host passes on to each other host.
+HOST_RANK_FLOW_SQL = unrolled_rank_sql(
+    LINK_EDGES_SQL,
+    10,
+    prefix=_NODE,
+    final="SELECT *, mass / SUM(mass) OVER (PARTITION BY dst_host) AS share FROM ("
+    "SELECT a.host AS src_host, b.host AS dst_host, COUNT(*) AS links, SUM(r10.rank / v.deg) AS mass "
+    "FROM e JOIN r10 ON r10.id = e.src JOIN v ON v.id = e.src LEFT JOIN nd a ON a.node_id = e.src LEFT JOIN nd b ON b.node_id = e.dst "
+    "WHERE e.dst <> 0 GROUP BY a.host, b.host)",
+)
+# Ranks of pages made of all vertices with the same address.
+_PAGE_OF = (
+    f"ids AS (SELECT src AS id FROM ({LINK_EDGES_SQL}) UNION SELECT dst FROM ({LINK_EDGES_SQL}) WHERE dst <> 0), "
+    "pg AS MATERIALIZED (SELECT id, MIN(id) OVER (PARTITION BY COALESCE(NULLIF(regexp_replace(regexp_replace(url, '^http://', 'https://'), '/+$', ''), ''), "
+    "CAST(id AS VARCHAR))) AS page FROM ids LEFT JOIN nd ON nd.node_id = id)"
+)
+MERGED_PAGE_RANKS_SQL = unrolled_rank_sql(
+    f"SELECT a.page AS src, COALESCE(b.page, 0) AS dst FROM ({LINK_EDGES_SQL}) l JOIN pg a ON a.id = l.src LEFT JOIN pg b ON b.id = l.dst",
+    10,
+    prefix=f"{_NODE}, {_PAGE_OF}",
+    final="SELECT r10.id, c.vertices, r10.rank FROM r10 JOIN (SELECT page, COUNT(*) AS vertices FROM pg GROUP BY page) c ON c.page = r10.id",
+)

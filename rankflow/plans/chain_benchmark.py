@@ -19,7 +19,7 @@ def snapshot_report(spark: SparkSession, start: str, snapshots: str, iterations:
     That mass is what the vertices of the snapshot before it pass to the sink 0.
     """
     folders = [start, *(f"{snapshots}/{i}" for i in range(1, iterations + 1))]
-    to_sink = F.size(F.filter("neighbors", lambda x: x == 0)) / F.size("neighbors")
+    to_sink = F.try_divide(F.size(F.filter("neighbors", lambda x: x == 0)), F.size("neighbors"))
     leaked = F.when(F.size("neighbors") == 0, F.col("rank")).otherwise(F.col("rank") * to_sink)
 
     def summary(i: int) -> DataFrame:

@@ -3,10 +3,25 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A table of up to so many narrow rows (some tens of MB) may be sent to every executor.
+BROADCAST_ROWS = 200_000
+
+
+def join_few(df: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``df`` to a table that usually has few rows, such as one for each run.
+
+    The table is counted first.  Up to ``BROADCAST_ROWS`` rows it is broadcast,
+    so that ``df`` stays in place and no key is hot.  A larger one takes a
+    shuffle join, whose hot partitions adaptive execution splits.
+    """
+    small = few.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return df.join(F.broadcast(few) if small else few, list(keys), how)
+
 
 def skew_safe_lookup(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, how: str = "inner") -> DataFrame:
     """Join ``df`` to a table with one row per ``lookup_key`` without hot tasks.

@@ -31,10 +31,10 @@ def change_rejection_reason():
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Per edge the winning valid change: latest ``changed_at``, ties to the larger ``change_id``.
 
-    Replayed changes (same ``change_id``) count once.  Returns ``(src, dst,
+    Replayed changes are copies, which a maximum ignores.  Returns ``(src, dst,
     present, changed_at)``.
     """
-    valid = changes.where(change_rejection_reason().isNull()).dropDuplicates(["change_id"])
+    valid = changes.where(change_rejection_reason().isNull())
     pick = F.struct(F.col("changed_at").alias("t"), F.col("change_id").alias("c"), normalized_op().alias("op"))
     last = valid.groupBy("src", "dst").agg(F.max(pick).alias("w"))
     return last.select("src", "dst", (F.col("w.op") == "add").alias("present"), F.col("w.t").alias("changed_at"))

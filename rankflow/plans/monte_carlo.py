@@ -7,10 +7,9 @@ jumps to a uniformly chosen vertex.  A vertex's estimate is its share of all
 visits, which converges to the damped random-surfer rank with dead-end mass
 spread evenly.
 
-Everything is a DataFrame join: out-edges are numbered 0..deg-1 within their
-source and vertices 0..N-1 overall (both by a range-partitioned sort, so a
-hub's edges are spread over many tasks), and a surfer's choice is an
-equi-join on ``(source, edge number)`` or on the vertex number.  Random
+Everything is a DataFrame join: edges and vertices are numbered through (both
+by a range-partitioned sort, so a hub's edges are spread over many tasks), and
+a surfer's choice is an equi-join on the edge number or on the vertex number.  Random
 draws come from a hash of (surfer, step, seed), so a re-executed task makes
 the same choices, and each step's surfers are written to the shared work
 folder, so a lost executor costs at most one step; the stored steps are
@@ -22,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.operators.joins import BROADCAST_ROWS, skew_safe_lookup
 from rankflow.operators.ordering import positions_within_groups
-from rankflow.session import work_dir
+from rankflow.session import LineageCutter, work_dir
 from rankflow.sources.links import SINK_ID, link_edges
 from rankflow.sources.tables import read_table
 
@@ -57,41 +57,37 @@ def monte_carlo_rank(
     if n == 0:
         return spark.createDataFrame([], "id bigint, rank double")
 
-    indexed = positions_within_groups(spark, e.withColumn("_h", F.xxhash64("dst")), "src", [F.col("_h"), F.col("dst")], "k")
-    out_edges = indexed.select(F.col("src").alias("pos"), (F.col("k") - 1).cast("long").alias("k"), "dst")
+    # edges are numbered through, those of one source in a row: a surfer's choice is one edge number
+    tables = LineageCutter(spark, "walk-tables", keep=3)
+    ordered = positions_within_groups(spark, e.withColumn("_all", F.lit(0)), "_all", [F.col("src"), F.col("dst")], "edge")
+    indexed = tables.cut(ordered.select("edge", "src", "dst"), "edges")
+    outs = indexed.groupBy(F.col("src").alias("id")).agg(F.min("edge").alias("first"), F.count(F.lit(1)).alias("deg"))
+    places = tables.cut(vertices.join(outs, "id", "left").select("vno", "id", "first", F.coalesce("deg", F.lit(0)).alias("deg")), "places")
+    # the far end of every edge with its own edges; the sink is no place, so its ``deg`` is null
+    ends = skew_safe_lookup(indexed.select("edge", "dst"), "dst", places.drop("vno"), "id", "left")
+    ends = tables.cut(ends.withColumnRenamed("dst", "pos"), "ends")
     root = work_dir(spark, "random-walks")
-    tables = work_dir(spark, "walk-tables")
-    e.groupBy(F.col("src").alias("pos")).agg(F.count(F.lit(1)).alias("deg")).write.parquet(f"{tables}/degrees")
-    degrees = spark.read.parquet(f"{tables}/degrees")
 
     def keep(df: DataFrame, step: int) -> DataFrame:
         df.write.parquet(f"{root}/step={step}")
         return spark.read.parquet(f"{root}/step={step}")
 
     # surfers are numbered from the dense vertex numbers, so ids of any size work
-    walkers = vertices.select(
-        F.explode(F.sequence(F.lit(0), F.lit(walks_per_vertex - 1))).alias("r"), "vno", F.col("id").alias("pos")
-    ).select((F.col("vno") * F.lit(walks_per_vertex) + F.col("r")).alias("walker"), "pos")
-    walkers = keep(walkers, 0)
-    step = 0
-    while True:
+    walker = (F.col("vno") * F.lit(walks_per_vertex) + F.col("r")).alias("walker")
+    starts = places.withColumn("r", F.explode(F.sequence(F.lit(0), F.lit(walks_per_vertex - 1))))
+    walkers, step = keep(starts.select(walker, F.col("id").alias("pos"), "first", "deg"), 0), 0
+    while left := walkers.count():
         step += 1
+        # few surfers go to the edges; many meet them in a shuffle, whose crowded edges adaptive execution splits
+        send = F.broadcast if left <= BROADCAST_ROWS else (lambda rows: rows)
         alive = walkers.where(uniform_draw(F.col("walker"), F.lit(step), F.lit(0), seed=seed) < F.lit(damping))
-        with_deg = alive.join(degrees, "pos", "left").withColumn("deg", F.coalesce("deg", F.lit(0)))
         pick = F.floor(uniform_draw(F.col("walker"), F.lit(step), F.lit(1), seed=seed) * F.col("deg")).cast("long")
-        moved = with_deg.where(F.col("deg") > 0).withColumn("k", pick).join(out_edges, ["pos", "k"], "inner")
-        if sink_id is not None:
-            stay = moved.where(F.col("dst") != F.lit(sink_id)).select("walker", F.col("dst").alias("pos"))
-            to_sink = moved.where(F.col("dst") == F.lit(sink_id)).select("walker")
-        else:
-            stay = moved.select("walker", F.col("dst").alias("pos"))
-            to_sink = moved.where(F.lit(False)).select("walker")
-        stuck = with_deg.where(F.col("deg") == 0).select("walker").unionByName(to_sink)
+        chosen = alive.where("deg > 0").select("walker", (F.col("first") + pick).alias("edge"))
+        moved = ends.join(send(chosen), "edge").select("walker", "pos", "first", "deg")
+        stuck = alive.where("deg = 0").select("walker").unionByName(moved.where("deg is null").select("walker"))
         jump = F.floor(uniform_draw(F.col("walker"), F.lit(step), F.lit(2), seed=seed) * F.lit(float(n))).cast("long")
-        jumped = stuck.withColumn("vno", jump).join(vertices, "vno", "inner").select("walker", F.col("id").alias("pos"))
-        walkers = keep(stay.unionByName(jumped), step)
-        if walkers.count() == 0:
-            break
+        jumped = places.join(send(stuck.withColumn("vno", jump)), "vno").select("walker", F.col("id").alias("pos"), "first", "deg")
+        walkers = keep(moved.where("deg is not null").unionByName(jumped), step)
     # every stored position of every surfer is one visit
     visits = spark.read.parquet(root).groupBy("pos").agg(F.count(F.lit(1)).alias("v"))
     total = visits.agg(F.sum("v").alias("t")).first()["t"]

@@ -46,6 +46,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.operators.joins import BROADCAST_ROWS
 from rankflow.session import LineageCutter
 
 DEFAULT_DAMPING = 0.85
@@ -78,6 +79,7 @@ class RankGraph:
     group_cols: tuple[str, ...]
     _salted: DataFrame = field(repr=False)
     _partitions: int = field(repr=False)
+    _few_groups: bool = field(default=True, repr=False)
     _links: DataFrame | None = field(default=None, repr=False)
 
     @property
@@ -92,6 +94,10 @@ class RankGraph:
             self._links = cache_keeping_partitioning(self._salted.repartition(self._partitions, *keys).sortWithinPartitions(*keys))
         return self._links
 
+    def join_groups(self, rows: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to one row of values for each group, which is broadcast unless there are very many groups."""
+        return rows.join(F.broadcast(values) if self._few_groups else values, list(self.group_cols), how)
+
     def release(self) -> None:
         if self._links is not None:
             self._links.unpersist()
@@ -189,9 +195,11 @@ def build_graph(
     params = vertices.groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
     if group_params is not None:
         params = params.join(group_params, g, "inner")
+    few = True
     if g:
         params = store.cut(params, "params")
-    return RankGraph(spark, vertices, params, tuple(g), salted, nparts)
+        few = params.count() <= BROADCAST_ROWS
+    return RankGraph(spark, vertices, params, tuple(g), salted, nparts, few)
 
 
 def cache_keeping_partitioning(df: DataFrame) -> DataFrame:
@@ -349,7 +357,7 @@ def rank_step(
     msgs = vertex_messages(state, g)
     if g and "steps" in graph.params.columns:
         active = graph.params.where(F.col("steps") >= iteration).select(*g)
-        msgs = msgs.join(active, g, "left_semi")
+        msgs = graph.join_groups(msgs, active, "left_semi")
     filled = gather_inbound(state, edge_contributions(graph, msgs), g)
 
     d_value = None
@@ -366,7 +374,7 @@ def rank_step(
         if "damping" not in coef.columns:
             coef = coef.withColumn("damping", F.lit(float(damping)))
         keep = ["n", "damping", "D"] + (["steps"] if "steps" in coef.columns else [])
-        filled = filled.join(coef.select(*g, *keep), g, "inner")
+        filled = graph.join_groups(filled, coef.select(*g, *keep))
         d = F.col("damping")
         n = F.col("n").cast("double")
         if has_tele:

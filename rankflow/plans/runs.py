@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions.text import vertex_line
+from rankflow.operators.joins import join_few
 from rankflow.plans.pagerank import build_graph, run_ranking
 from rankflow.session import work_dir
 from rankflow.sources.snapshots import (
@@ -61,10 +62,9 @@ def snapshot_rank_deltas(snapshots: DataFrame, commits: DataFrame) -> DataFrame:
     """Per run and committed iteration i > 1 (i - 1 committed): L1 and largest rank change."""
     pairs = _consecutive_committed(commits)
     rows = distinct_snapshots(snapshots).select("run_id", "iteration", "id", "rank")
-    cur = rows.join(pairs, ["run_id", "iteration"], "left_semi")
-    prev = rows.select("run_id", (F.col("iteration") + 1).alias("iteration"), "id", F.col("rank").alias("prev")).join(
-        pairs, ["run_id", "iteration"], "left_semi"
-    )
+    cur = join_few(rows, pairs, ["run_id", "iteration"], "left_semi")
+    prev = rows.select("run_id", (F.col("iteration") + 1).alias("iteration"), "id", F.col("rank").alias("prev"))
+    prev = join_few(prev, pairs, ["run_id", "iteration"], "left_semi")
     diff = F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("prev", F.lit(0.0)))
     both = cur.join(prev, ["run_id", "iteration", "id"], "full")
     return both.groupBy("run_id", "iteration").agg(F.sum(diff).alias("l1"), F.max(diff).alias("max_change"))
@@ -100,7 +100,7 @@ def snapshot_vertex_text(spark: SparkSession, root: str) -> DataFrame:
 def _run_graph(state: DataFrame, runs: DataFrame, group_cols: list[str], steps: DataFrame | None = None):
     """Graph of snapshot rows keyed by ``group_cols`` with each run's sink and damping."""
     settings = runs.select("run_id", "damping", "sink_id")
-    rows = state.join(settings, "run_id", "inner")
+    rows = join_few(state, settings, ["run_id"])
     edges = rows.select(*group_cols, F.col("id").alias("src"), F.explode("neighbors").alias("dst"), "sink_id")
     not_sink = F.col("sink_id").isNull() | (F.col("id") != F.col("sink_id"))
     extra = rows.where(not_sink).select(*group_cols, "id")
@@ -115,12 +115,11 @@ def verify_snapshot_chain(runs: DataFrame, snapshots: DataFrame, commits: DataFr
     """Recompute every committed iteration from the previous one; largest disagreement per iteration."""
     pairs = _consecutive_committed(commits)
     rows = distinct_snapshots(snapshots)
-    inputs = rows.select((F.col("iteration") + 1).alias("iteration"), "run_id", "id", "rank", "neighbors").join(
-        pairs, ["run_id", "iteration"], "left_semi"
-    )
+    inputs = rows.select((F.col("iteration") + 1).alias("iteration"), "run_id", "id", "rank", "neighbors")
+    inputs = join_few(inputs, pairs, ["run_id", "iteration"], "left_semi")
     graph, start = _run_graph(inputs, runs, ["run_id", "iteration"])
     recomputed = run_ranking(graph, 1, start=start).state.select("run_id", "iteration", "id", F.col("rank").alias("again"))
-    stored = rows.join(pairs, ["run_id", "iteration"], "left_semi").select("run_id", "iteration", "id", "rank")
+    stored = join_few(rows, pairs, ["run_id", "iteration"], "left_semi").select("run_id", "iteration", "id", "rank")
     both = recomputed.join(stored, ["run_id", "iteration", "id"], "full")
     err = F.abs(F.coalesce("again", F.lit(0.0)) - F.coalesce("rank", F.lit(0.0)))
     return both.groupBy("run_id", "iteration").agg(F.max(err).alias("max_error"))
@@ -154,7 +153,7 @@ def resume_rank_runs(spark: SparkSession, runs: DataFrame, snapshots: DataFrame,
         if j == 0:
             return
         snap = (
-            current.join(base.where(F.col("steps") >= j), "run_id", "inner")
+            join_few(current, base.where(F.col("steps") >= j), ["run_id"])
             .join(lists, ["run_id", "id"], "left")
             .select(
                 "run_id",

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankflow.operators.joins import join_few
+
 SNAPSHOT_KEY = ["run_id", "iteration", "id"]
 
 
@@ -30,9 +32,5 @@ def last_committed(commits: DataFrame) -> DataFrame:
 
 def latest_run_state(snapshots: DataFrame, commits: DataFrame) -> DataFrame:
     """``(run_id, iteration, id, rank, neighbors)`` of each run's last committed iteration."""
-    last = last_committed(commits)
-    return (
-        distinct_snapshots(snapshots)
-        .join(last, ["run_id", "iteration"], "inner")
-        .select("run_id", "iteration", "id", "rank", "neighbors")
-    )
+    state = join_few(snapshots, last_committed(commits), ["run_id", "iteration"])
+    return distinct_snapshots(state).select("run_id", "iteration", "id", "rank", "neighbors")

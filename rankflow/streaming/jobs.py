@@ -15,7 +15,7 @@ from rankflow.operators.ordering import top_k_per_group
 from rankflow.plans.link_changes import change_rejection_reason, normalized_op, prior_start
 from rankflow.plans.link_reports import utc_date
 from rankflow.plans.pagerank import build_graph, run_ranking
-from rankflow.session import path_exists, work_dir
+from rankflow.session import path_exists, remove_own_folder, work_dir
 from rankflow.sources.links import SINK_ID, link_rejection_reason
 from rankflow.sources.vertex_text import parse_vertex_lines
 from rankflow.streaming.tables import FILES_PER_BATCH, read_latest, read_stream, read_versions, run_to_completion, write_batch, write_new_rows
@@ -195,7 +195,8 @@ def continuous_rank_refresh(
     change, removals included, so that an older change arriving late can't
     undo a newer one.  After each micro-batch the graph is re-ranked from the
     previous ranks, scaled to sum to 1.  A stopped job goes on with the same
-    folder; the latest ranks are returned.
+    folder; the latest ranks are returned.  Of the edge tables that a run writes
+    it keeps the last two, which is what a repeated micro-batch needs.
     """
     edges_root, ranks_root = f"{out}/edges", f"{out}/ranks"
     if not path_exists(spark, f"{ranks_root}/batch_id=-1/_SUCCESS"):
@@ -204,6 +205,7 @@ def continuous_rank_refresh(
         write_batch(base.withColumn("last", never), edges_root, -1)
         write_batch(start.select("id", "rank"), ranks_root, -1)
     pick = F.struct(F.col("changed_at").alias("t"), F.col("change_id").alias("c"), normalized_op().alias("op"))
+    written: list[int] = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         previous = max(n for n in _batches(spark, ranks_root) if n < batch_id)
@@ -214,6 +216,9 @@ def continuous_rank_refresh(
         graph = build_graph(present.where(F.col("src") != F.lit(SINK_ID)), sink=SINK_ID, invalid_edges="drop")
         prior = _share_of_mass(graph, spark.read.parquet(f"{ranks_root}/batch_id={previous}"))
         write_batch(run_ranking(graph, iterations, damping, start=prior).ranks, ranks_root, batch_id)
+        written.append(batch_id)
+        if len(written) > 2:
+            remove_own_folder(spark, f"{edges_root}/batch_id={written.pop(0)}")
 
     run_to_completion(read_stream(spark, changes_path, files_per_batch), f"{out}/checkpoint", on_batch, "append")
     return spark.read.parquet(f"{ranks_root}/batch_id={max(_batches(spark, ranks_root))}")

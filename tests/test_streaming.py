@@ -1,5 +1,7 @@
 """Streaming jobs: a stop and restart gives the same final tables as one run."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -88,5 +90,11 @@ def test_changes_in_any_order_give_the_same_graph_and_ranks_sum_to_one(spark, sc
     expected = apply_link_changes(links, spark.read.parquet(path))
     assert {(r.src, r.dst) for r in last.collect()} == {(r.src, r.dst) for r in expected.collect()} == {(2, 1), (1, 5), (5, 1), (9, 1), (2, 3)}
 
+    in_one_run = streams.continuous_rank_refresh(spark, links, path, start, f"{scratch}/again", files_per_batch=1)
+    assert {r.id: r.rank for r in in_one_run.collect()} == pytest.approx({r.id: r.rank for r in ranks.collect()})
+    _write_files(spark, f"{scratch}/many", [newer, older, newer, older], CHANGES)
+    streams.continuous_rank_refresh(spark, links, f"{scratch}/many", start, f"{scratch}/kept", iterations=1, files_per_batch=1)
+    assert {p.name for p in Path(scratch, "kept/edges").iterdir() if p.is_dir()} == {"batch_id=-1", "batch_id=2", "batch_id=3"}
+
     counts = streams.change_counts(spark, path, f"{scratch}/counts", files_per_batch=1)
     assert sorted((r.day.day, r.adds, r.removes, r.late) for r in counts.collect()) == [(3, 1, 0, 1), (4, 1, 0, 0), (20, 1, 1, 0)]

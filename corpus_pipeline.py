@@ -2,6 +2,8 @@
 
 Every stage takes the documents that the one before it kept, as a table with
 the columns of ``documents``, and is written before the next one reads it.
+The first stage gives each row a number of its own, by which later ones remove
+rows: ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -12,25 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.llm import decontamination, merge_replay, quality_rules, simhash_dedup, suffix_dedup
-from rankflow.session import work_dir
+from rankflow.session import LineageCutter, work_dir
+
+#: Number of a row, different for each.
+ROW = "row_number"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, and number the others."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality_rules.judge_quality(docs, labels).where("kept").select(docs.columns)
+    return quality_rules.judge_quality(docs, labels).where("kept").select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_dedup.near_duplicate_groups(docs)
-    later = groups.where("id > component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, and number the rows in the order of their ids.
+
+    Documents without an id come last.
+    """
+    groups = simhash_dedup.near_duplicate_groups(docs, id_column=ROW).select(F.col("id").alias(ROW), "component_id")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)
+    first = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(place).alias("place")).select("place.*")
+    numbers = first.orderBy("unnamed", "doc_id", ROW).select(F.col(ROW).alias("before"), F.monotonically_increasing_id().alias(ROW))
+    kept = LineageCutter(spark, "near-copies").cut(numbers, "kept")
+    return docs.withColumnRenamed(ROW, "before").join(kept, "before").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has; documents of which nothing is left go."""
-    left = suffix_dedup.remove_repeated_passages(docs).where("octet_length(kept) > 0 or n_removed = 0")
+    left = suffix_dedup.remove_repeated_passages(docs, id_column=ROW).where("octet_length(kept) > 0 or n_removed = 0")
     # cuts may fall inside a character, whose remaining bytes go as well
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
     return left.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
@@ -38,8 +49,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaks = decontamination.benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=ROW)
+    return docs.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,11 +28,13 @@ REPLACED = 2
 #: Bytes of items sent to the executors at a time; more items take more passes over the documents.
 ITEM_BYTES = 16 << 20
 _FILTER_BITS = 24
+#: Characters of scripts that are written without spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def _words(column: pa.Array) -> text_arrays.Words:
-    """Words are runs of letters and digits, in lower case."""
-    text = pc.utf8_lower(column.fill_null(""))
+    """Words are runs of letters and digits, in lower case, or single characters of a script without spaces."""
+    text = pc.replace_substring_regex(pc.utf8_lower(column.fill_null("")), _UNSPACED, r" \1 ")
     data, offsets = text_arrays.utf8(text)
     return text_arrays.Words(text_arrays.LETTERS[data], offsets)
 
@@ -135,6 +137,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
     replaced), ``n_same`` (equal ones among them), ``first_word`` and
     ``last_word`` (counted from 0 in the document).  An item of 6 to 11 words
     must occur whole; shorter ones are everyday phrases and aren't searched.
+    In scripts without spaces, such as Chinese, each character is a word.
     Null texts have no words.  Repeated documents and items give a row each.
     """
     spark = documents.sparkSession

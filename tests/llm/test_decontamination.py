@@ -26,3 +26,17 @@ def test_finds_exact_and_altered_items_and_nothing_else(spark, frame, prose, mon
     assert {tuple(r) for r in benchmark_leaks(frame(rows), benchmark).collect()} == expected
     assert benchmark_leaks(frame([]), benchmark).collect() == []
     assert benchmark_leaks(frame(rows), benchmark.limit(0)).collect() == []
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark, frame):
+    item = "春天的河水流过古老的石桥和安静的村庄"
+    benchmark = spark.createDataFrame([(1, item), (2, "น้ำในแม่น้ำไหลผ่านสะพาน")], "item_id long, text string")
+    rows = [
+        (1, f"他写道{item}然后离开"),
+        (2, item.replace("古", "新") + "。"),
+        (3, "他们昨天在城里买了很多新鲜的水果和蔬菜"),
+        (4, "เขาเขียนว่า น้ำในแม่น้ำไหลผ่านสะพาน"),
+    ]
+    found = {(r.doc_id, r.item_id): (r.n_words, r.n_same, r.first_word) for r in benchmark_leaks(frame(rows), benchmark).collect()}
+    assert set(found) == {(1, 1), (2, 1), (4, 2)}
+    assert found[1, 1] == (len(item), len(item), 3) and found[2, 1] == (len(item), len(item) - 1, 0)

@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -129,11 +129,12 @@ def write_token_files(documents: DataFrame, path: str, definition: str, end_id:
     placed.mapInArrow(_records(definition, dictionary, end_id), RECORDS).write.parquet(f"{path}/records")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, wanted: Column | str | None = None) -> DataFrame:
     """Read written ids back: ``id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``.
 
-    A filter on ``id`` reaches the files, which are sorted by it, and only the
-    frames of the documents asked for are decompressed.
+    ``wanted`` is a condition on ``id``, such as ``"id = 7"``.  It reaches the
+    files, which are sorted by id, and only the frames of the documents asked
+    for are decompressed; a filter on the result would decompress them all.
     """
     stored = {r.dictionary: bytes(r.content) for r in spark.read.parquet(f"{path}/dictionary").collect()}
 
@@ -148,7 +149,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # one row for each file
     files = records.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("file")) - F.col("size")
-    placed = records.join(F.broadcast(files.select("file", before.alias("before"))), "file")
+    asked = records if wanted is None else records.where(wanted)
+    placed = asked.join(F.broadcast(files.select("file", before.alias("before"))), "file")
     return placed.withColumn("start", F.col("start") + F.col("before")).mapInArrow(step, "id long, start long, n_tokens long, ids binary")
 
 

@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rankflow.llm import merge_replay, token_files
@@ -46,6 +47,18 @@ def test_token_files_hold_the_library_ids_in_order(spark, frame, prose, folder,
     assert [r.id for r in one] == [20]
 
 
+def test_only_frames_asked_for_are_decompressed(spark, frame, prose, folder, scratch):
+    with open(os.path.join(folder, token_files.TOKENIZER), encoding="utf-8") as file:
+        token_files.write_token_files(frame([(i, prose(9)) for i in range(60)]), f"{scratch}/ids", file.read())
+    every = {r.id: r for r in token_files.read_token_files(spark, f"{scratch}/ids").collect()}
+    # made up for the test: frames of all other documents are unreadable
+    records = spark.read.parquet(f"{scratch}/ids/records")
+    records.withColumn("frame", F.expr("if(id in (20, 41), frame, binary('broken'))")).write.parquet(f"{scratch}/broken/records")
+    spark.read.parquet(f"{scratch}/ids/dictionary").write.parquet(f"{scratch}/broken/dictionary")
+    found = token_files.read_token_files(spark, f"{scratch}/broken", F.col("id").isin(20, 41)).collect()
+    assert sorted(found) == [every[20], every[41]]
+
+
 def test_token_files_of_an_empty_table(spark, frame, folder, scratch):
     with open(os.path.join(folder, token_files.TOKENIZER), encoding="utf-8") as file:
         token_files.write_token_files(frame([]), f"{scratch}/none", file.read())

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import os
+import sys
 from collections.abc import Sequence
 
+if not __package__:  # started as a file: the package lies in the folder above
+    sys.path[0] = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 from pyspark.sql import SparkSession
 
 from rankflow.plans.vertex_files import generate_chain_vertex_file, rank_chain_graph, rank_vertex_files

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,17 @@ from rankflow.sources.tables import read_table
 from rankflow.sources.vertex_text import parse_vertex_lines
 
 
+#: Settings of the running session that the programs are started with.
+SHARED_SETTINGS = ("spark.master", "spark.driver.memory", "spark.checkpoint.dir", "spark.sql.warehouse.dir", "spark.sql.shuffle.partitions", "spark.ui.enabled")
+
+
+def run_program(spark: SparkSession, *arguments: str) -> None:
+    """Start a ranking program as a process of its own and wait for it; raises if it fails."""
+    values = {name: spark.conf.get(name, None) for name in SHARED_SETTINGS}
+    settings = " ".join(f"--conf '{name}={value}'" for name, value in values.items() if value)
+    subprocess.run([sys.executable, cli.__file__, *arguments], check=True, env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"{settings} pyspark-shell"})
+
+
 def snapshot_report(spark: SparkSession, start: str, snapshots: str, iterations: int) -> DataFrame:
     """One row for each snapshot folder: its vertices and ranks, and the dead-end mass that its update spread.
 
@@ -37,6 +51,6 @@ def chain_benchmark(spark: SparkSession, root: str, iterations: int = 11) -> Dat
     """Run the shell programs on the chain graph of (40 times the nations) squared vertices."""
     k = 40 * read_table(spark, root, "nation").count()
     folder = work_dir(spark, "chain-benchmark")
-    cli.main(["generate-chain", str(k), f"{folder}/input"])
-    cli.main(["rank-files", f"{folder}/input", f"{folder}/snapshots", str(iterations)])
+    run_program(spark, "generate-chain", str(k), f"{folder}/input")
+    run_program(spark, "rank-files", f"{folder}/input", f"{folder}/snapshots", str(iterations))
     return snapshot_report(spark, f"{folder}/input", f"{folder}/snapshots", iterations)

@@ -7,6 +7,8 @@ a record of its own joins the graph with rank 0 and no out-edges.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from rankflow.operators import graph as graph_ops
 from rankflow.operators import rank as rank_ops
 from rankflow.plans.link_ranking import link_ranks
 from rankflow.plans.pagerank import DEFAULT_DAMPING, build_graph, cache_keeping_partitioning, read_history, run_ranking
-from rankflow.session import path_exists, work_dir
+from rankflow.session import path_exists, put_in_place, work_dir
 from rankflow.sources import vertex_text as vt
 from rankflow.sources.chain import chain_edges, chain_vertices
 from rankflow.sources.links import SINK_ID
@@ -230,13 +232,17 @@ def export_rank_text(spark: SparkSession, root: str) -> DataFrame:
     return read_rank_text(spark, path).select("id", "value").orderBy("id")
 
 
-def rank_chain_graph(
-    spark: SparkSession, k: int, output_path: str, iterations: int = 3, damping: float = DEFAULT_DAMPING, mode: str = "errorifexists"
-) -> DataFrame:
-    """Generate the chain graph, rank it and save one rank-text file sorted by id."""
+def rank_chain_graph(spark: SparkSession, k: int, output_path: str, iterations: int = 3, damping: float = DEFAULT_DAMPING) -> DataFrame:
+    """Generate the chain graph, rank it and save one rank-text file sorted by id.
+
+    The new output takes the place of an earlier one once it is complete; the
+    earlier one is moved aside, not deleted.
+    """
     graph = build_graph(chain_edges(spark, k), sink=0)
     ranks = run_ranking(graph, iterations, damping).ranks
-    write_rank_text(ranks, output_path, mode=mode, num_files=1)
+    written = f"{output_path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    write_rank_text(ranks, written, num_files=1)
+    put_in_place(spark, written, output_path)
     return read_rank_text(spark, output_path).select("id", "rank")
 
 

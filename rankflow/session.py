@@ -55,6 +55,18 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def put_in_place(spark: SparkSession, written: str, path: str) -> None:
+    """Move a complete folder to ``path``; what lies there is kept beside it, as ``<path>.before-<letters>``."""
+    fs, target = _hadoop_path(spark, path.rstrip("/"))
+    if fs.exists(target):
+        _, aside = _hadoop_path(spark, f"{path.rstrip('/')}.before-{uuid.uuid4().hex[:12]}")
+        if not fs.rename(target, aside):
+            raise OSError(f"cannot move {path} aside")
+    _, source = _hadoop_path(spark, written)
+    if not fs.rename(source, target):
+        raise OSError(f"cannot move {written} to {path}")
+
+
 class LineageCutter:
     """Materialises successive states of one iterative job as Parquet tables.
 

@@ -1,5 +1,9 @@
 """Score tables that feed the next merge, and the programs for the shell."""
 
+import glob
+import os
+import subprocess
+import sys
 from datetime import datetime
 
 import pytest
@@ -45,3 +49,26 @@ def test_programs_for_the_shell(spark, scratch):
     assert spark.read.text(f"{scratch}/ranks").count() == 9
     with pytest.raises(SystemExit):
         cli.main(["rank-files"])
+
+
+def test_programs_start_as_processes_of_their_own(scratch):
+    settings = f"--conf spark.master=local[2] --conf spark.ui.enabled=false --conf spark.checkpoint.dir={scratch}/checkpoints pyspark-shell"
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"} | {"PYSPARK_SUBMIT_ARGS": settings}
+
+    def status(*arguments):
+        return subprocess.run([sys.executable, cli.__file__, *arguments], cwd=scratch, env=environment, capture_output=True).returncode
+
+    assert status("generate-chain", "3", f"{scratch}/chain") == 0
+    assert status("rank-files", f"{scratch}/chain", f"{scratch}/states", "1") == 0
+    assert status("rank-files", f"{scratch}/chain", f"{scratch}/states", "1") != 0  # the snapshot exists
+    assert status("rank-files", f"{scratch}/chain") != 0
+    lines = [line for part in glob.glob(f"{scratch}/states/1/part-*") for line in open(part)]
+    assert len(lines) == 9
+
+
+def test_new_chain_ranks_replace_earlier_ones(spark, scratch):
+    cli.main(["rank-chain", "3", f"{scratch}/ranks", "2"])
+    cli.main(["rank-chain", "2", f"{scratch}/ranks", "2"])
+    assert spark.read.text(f"{scratch}/ranks").count() == 4
+    kept = [name for name in os.listdir(scratch) if name.startswith("ranks.before-")]
+    assert len(kept) == 1 and spark.read.text(f"{scratch}/{kept[0]}").count() == 9

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from rankflow.llm import text_arrays
 from rankflow.llm.batch_columns import add_columns
-from rankflow.llm.piece_cache import PieceCache
+from rankflow.llm.piece_cache import ArrayPieceCache, spans
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Bytes of text encoded at a time.
@@ -68,26 +68,23 @@ class CutEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cut = forced_cuts(definition)
-        self._codes = PieceCache(self._encode_pieces)
+        self._codes = ArrayPieceCache(self._encode_pieces)
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         texts = [piece.decode(errors="replace") for piece in pieces]
         return [np.array(x.ids, "<i4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """Ids of every text, as little-endian 32-bit numbers."""
         data, offsets = text_arrays.utf8(texts)
         starts = np.zeros(len(data) + 1, bool)
         starts[offsets] = True
         starts[1:-1] |= self._cut[data[:-1], data[1:]]
         at = np.flatnonzero(starts)
-        content, places = data.tobytes(), at.tolist()
-        pieces = [content[a:b] for a, b in zip(places, places[1:])]
-        first = np.searchsorted(at, offsets).tolist()
-        return self._codes.join([pieces[a:b] for a, b in zip(first, first[1:])])
+        return self._codes.join(spans(data, at), np.searchsorted(at, offsets))
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self._tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        return self._tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False)
 
 
 _ENCODERS: dict[str, CutEncoder] = {}
@@ -98,11 +95,9 @@ def _coded(definition: str):
 
     def compute(columns: list[pa.Array]) -> list[pa.Array]:
         encoder = _ENCODERS.get(name) or _ENCODERS.setdefault(name, CutEncoder(definition))
-        codes = encoder.encode(columns[0])
-        ids = [np.frombuffer(code, "<i4") for code in codes]
-        ends = np.cumsum([0, *map(len, ids)])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(codes), "<i4")))
-        return [lists, pa.array(encoder.decode(ids), pa.string())]
+        codes, ends = text_arrays.utf8(encoder.encode(columns[0]))
+        ids = pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), pa.array(codes.view("<i4")))
+        return [ids, pa.array(encoder.decode(ids), pa.string())]
 
     return compute
 

@@ -34,6 +34,9 @@ END_ID = 1
 SAMPLE_ROWS = 400
 DICTIONARY_BYTES = 64 << 10
 
+#: Bytes of text encoded at a time.
+BATCH_BYTES = 2 << 20
+
 RECORDS = "id long, file int, start long, n_tokens long, dictionary string, frame binary"
 
 
@@ -52,7 +55,7 @@ class WordEncoder:
         return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return self._words.join([self._units.findall(p) if unicodedata.is_normalized("NFC", p) else [p] for p in pieces])
+        return self._words.join([self._units.findall(p) if unicodedata.is_normalized("NFC", p) and p == p.lower() else [p] for p in pieces])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, as little-endian unsigned 32-bit numbers."""
@@ -68,8 +71,9 @@ class WordEncoder:
     @staticmethod
     def _lower(text: str) -> str:
         """Lower case where that can't differ from the tokenizer's own, so that fewer words differ."""
-        plain = unicodedata.is_normalized("NFC", text) and "Σ" not in text and "İ" not in text
-        return text.lower() if plain else text
+        lower = text.lower()
+        plain = "Σ" not in text and "İ" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lower)
+        return lower if plain else text
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -98,7 +102,7 @@ def _records(definition: str, dictionary: bytes, end_id: int):
         encoder = _encoder(definition)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(dictionary))
         file, done, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
-        for batch in text_arrays.slices(batches, "text", 8 << 20):
+        for batch in text_arrays.slices(batches, "text", BATCH_BYTES):
             ids = [x + end for x in encoder.encode(batch["text"].fill_null("").to_pylist())]
             size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             starts = done + np.cumsum(size) - size

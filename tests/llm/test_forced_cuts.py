@@ -23,7 +23,7 @@ def test_ids_equal_the_library_on_random_strings(definition):
     texts = ["".join(source.choices(SIGNS, k=source.randrange(12))) for _ in range(20_000)]
     found = forced_cuts.CutEncoder(definition).encode(pa.array(texts))
     library = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
-    assert [np.frombuffer(code, "<i4").tolist() for code in found] == [x.ids for x in library]
+    assert [np.frombuffer(code, "<i4").tolist() for code in found.to_pylist()] == [x.ids for x in library]
 
 
 def test_pieces_end_between_words(definition):
@@ -50,4 +50,4 @@ def test_truncation_and_padding_are_not_used(definition):
     tokenizer.enable_truncation(3)
     tokenizer.enable_padding(length=9)
     found = forced_cuts.CutEncoder(tokenizer.to_str()).encode(pa.array(["one two three four five six"]))
-    assert len(found[0]) == 6 * 4
+    assert len(found[0].as_py()) == 6 * 4

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -47,6 +48,17 @@ def test_token_files_hold_the_library_ids_in_order(spark, frame, prose, folder,
     assert [r.id for r in one] == [20]
 
 
+def test_word_ids_equal_the_library_on_random_strings(folder):
+    with open(os.path.join(folder, token_files.TOKENIZER), encoding="utf-8") as file:
+        definition = file.read()
+    # made up for the test: signs whose lower case depends on their neighbours or is longer, and contractions in capitals
+    signs = ["DON'T", "IT'S", "'S", "'", "σΣ", "Σ", "ΑΣ", "İ", "BEYİN", "é", "É", "É", "ß", "ẞ", "ǅ", "ΐ", "ŉ", " ", "\n", "　", "\x1c", "Zz", "12", "!;", "日本", "<|endoftext|>", "</w>"]
+    source = random.Random(4)
+    texts = ["".join(source.choices(signs, k=source.randrange(12))) for _ in range(20_000)]
+    library = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in token_files.WordEncoder(definition).encode(texts)] == [x.ids for x in library]
+
+
 def test_only_frames_asked_for_are_decompressed(spark, frame, prose, folder, scratch):
     with open(os.path.join(folder, token_files.TOKENIZER), encoding="utf-8") as file:
         token_files.write_token_files(frame([(i, prose(9)) for i in range(60)]), f"{scratch}/ids", file.read())

@@ -38,6 +38,13 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def token_bytes(definition: str) -> dict[int, bytes]:
+    """The bytes that each id stands for, special tokens included."""
+    letters, content = byte_letters(), json.loads(definition)
+    names = {i: token for token, i in content["model"]["vocab"].items()} | {token["id"]: token["content"] for token in content["added_tokens"]}
+    return {i: bytes(map(letters.__getitem__, token)) if letters.keys() >= set(token) else token.encode() for i, token in names.items()}
+
+
 def forced_cuts(definition: str) -> np.ndarray:
     """``cut[a, b]``: a text may be cut between the bytes a and b, and its ids stay the same.
 
@@ -47,12 +54,8 @@ def forced_cuts(definition: str) -> np.ndarray:
     stands before it, so there are no cuts after the one, and before the other
     only behind ASCII letters and digits.
     """
-    letters = byte_letters()
-    content = json.loads(definition)
-    tokens = [bytes(map(letters.__getitem__, token)) for token in content["model"]["vocab"]]
-    tokens += [token["content"].encode() for token in content["added_tokens"]]
     cut = np.ones((256, 256), bool)
-    for token in (*tokens, *ENDINGS):
+    for token in (*token_bytes(definition).values(), *ENDINGS):
         cut[list(token[:-1]), list(token[1:])] = False
     cut[list({chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()})] = False
     cut[:, 0x80:0xC0] = False  # inside a character
@@ -68,6 +71,8 @@ class CutEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cut = forced_cuts(definition)
+        tokens = token_bytes(definition)
+        self._tokens = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
         self._codes = ArrayPieceCache(self._encode_pieces)
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
@@ -84,7 +89,10 @@ class CutEncoder:
         return self._codes.join(spans(data, at), np.searchsorted(at, offsets))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
-        return self._tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False)
+        """The texts that lists of ids stand for; bytes that form no character become U+FFFD."""
+        data, offsets = text_arrays.utf8(self._tokens.take(ids.values))
+        content, places = data.tobytes(), offsets[ids.offsets.to_numpy()].tolist()
+        return [content[a:b].decode(errors="replace") for a, b in zip(places, places[1:])]
 
 
 _ENCODERS: dict[str, CutEncoder] = {}

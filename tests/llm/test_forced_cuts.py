@@ -51,3 +51,10 @@ def test_truncation_and_padding_are_not_used(definition):
     tokenizer.enable_padding(length=9)
     found = forced_cuts.CutEncoder(tokenizer.to_str()).encode(pa.array(["one two three four five six"]))
     assert len(found[0].as_py()) == 6 * 4
+
+
+def test_decoding_parts_of_characters_equals_the_library(definition):
+    library, source = Tokenizer.from_str(definition), random.Random(6)
+    ids = [[source.randrange(50_257) for _ in range(source.randrange(9))] for _ in range(3000)]
+    found = forced_cuts.CutEncoder(definition).decode(pa.array(ids, pa.list_(pa.int32())))
+    assert found == library.decode_batch(ids, skip_special_tokens=False)

@@ -50,7 +50,7 @@ def seeds(words: np.ndarray) -> Iterator[np.ndarray]:
 class Items:
     """Seeds and words of the benchmark items."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, least_words: int = 1):
         words = _words(texts)
         self.hash, self.offsets = words.hash, words.offsets
         found = []
@@ -65,9 +65,29 @@ class Items:
         self.known = np.zeros(1 << _FILTER_BITS, bool)
         self.known[self.seed >> np.uint64(64 - _FILTER_BITS)] = True
 
+        size, shortest = np.diff(self.offsets), SECOND_BLOCKS[0] + BLOCK
+        self.wanted = size >= least_words
+        self.short = {}
+        for n in np.unique(size[self.wanted & (size > 0) & (size < shortest)]).tolist():
+            item = np.flatnonzero(size == n)
+            hashes = text_arrays.Rolling(self.hash).grams(n)[self.offsets[item]]
+            order = np.argsort(hashes, kind="stable")
+            self.short[n] = hashes[order], item[order]
+
+    def _whole(self, words: text_arrays.Words) -> Iterator[np.ndarray]:
+        """Items too short for a seed, wherever all their words stand together."""
+        for n, (known, item) in self.short.items():
+            hashes = text_arrays.Rolling(words.hash).grams(n)
+            first, last = (np.searchsorted(known, hashes, side) for side in ("left", "right"))
+            at = np.repeat(np.arange(len(hashes)), last - first)
+            own = item[np.repeat(first, last - first) + text_arrays.ranges(last - first)]
+            row = np.searchsorted(words.offsets, at, "right") - 1
+            inside = at + n <= words.offsets[row + 1]
+            yield np.stack((row, own, at))[:, inside]
+
     def alignments(self, words: text_arrays.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Different (document, item, document word under the item's first word) with a common seed."""
-        found = []
+        """Different (document, item, document word under the item's first word) with a common seed, or with a whole short item."""
+        found = list(self._whole(words))
         for hashes in seeds(words.hash):
             at = np.flatnonzero(self.known[hashes >> np.uint64(64 - _FILTER_BITS)])
             first, last = (np.searchsorted(self.seed, hashes[at], side) for side in ("left", "right"))
@@ -76,7 +96,8 @@ class Items:
             item = np.searchsorted(self.offsets, place, "right") - 1
             row = np.searchsorted(words.offsets, at, "right") - 1
             found.append(np.stack((row, item, at - (place - self.offsets[item]))))
-        return tuple(np.unique(np.concatenate(found, 1), axis=1))
+        row, item, at = np.unique(np.concatenate(found, 1), axis=1)
+        return row[self.wanted[item]], item[self.wanted[item]], at[self.wanted[item]]
 
     def leaks(self, words: text_arrays.Words) -> dict[str, np.ndarray]:
         """Aligned stretches with few replaced words."""
@@ -106,9 +127,9 @@ class Items:
         return {"row": row[leaked], "item": item[leaked], "n_words": n_words[leaked], "n_same": n_same[leaked], "first_word": place[first] - words.offsets[row[leaked]], "last_word": place[last] - words.offsets[row[leaked]]}
 
 
-def _search(ids: pa.Array, texts: pa.Array):
+def _search(ids: pa.Array, texts: pa.Array, least_words: int):
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(texts)
+        items = Items(texts, least_words)
         for batch in text_arrays.slices(batches, "text"):
             found = items.leaks(_words(batch["text"]))
             yield pa.record_batch({
@@ -129,16 +150,20 @@ def _passes(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[
         yield rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == i).toArrow().combine_chunks()
 
 
-def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+def benchmark_leaks(
+    documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_id: str = "item_id", item_text: str = "text", least_words: int = 1
+) -> DataFrame:
     """Passages of benchmark items in documents.
 
     One row for each alignment of a document with an item: ``doc_id``,
     ``item_id``, ``n_words`` (aligned words in stretches of 12 with at most two
     replaced), ``n_same`` (equal ones among them), ``first_word`` and
-    ``last_word`` (counted from 0 in the document).  An item of 6 to 11 words
-    must occur whole; shorter ones are everyday phrases and aren't searched.
+    ``last_word`` (counted from 0 in the document).  An item of fewer than
+    12 words must occur whole.  Very short items are everyday phrases as well:
+    those of fewer than ``least_words`` words aren't searched.
     In scripts without spaces, such as Chinese, each character is a word.
-    Null texts have no words.  Repeated documents and items give a row each.
+    Null texts have no words.  Repeated documents and items give a row each;
+    without documents or items there are no rows.
     """
     spark = documents.sparkSession
     schema = "doc_id long, item_id long, n_words long, n_same long, first_word long, last_word long"
@@ -147,7 +172,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
     for items in _passes(benchmark, item_id, item_text):
         if items.num_rows:
             ids, texts = (items[name].combine_chunks() for name in ("id", "text"))
-            found = found.unionAll(rows.mapInArrow(_search(ids, texts), schema))
+            found = found.unionAll(rows.mapInArrow(_search(ids, texts, least_words), schema))
     return found
 
 

@@ -2,28 +2,42 @@
 
 Every stage takes the documents that the one before it kept, as a table with
 the columns of ``documents``, and is written before the next one reads it.
-The first stage gives each row a number of its own, by which later ones remove
-rows: ids may be missing or repeated.
+The first stage adds a last column that numbers the rows, by which later ones
+remove rows: ids may be missing or repeated.  Its name differs from all others,
+so tables may have any further columns, which pass through all stages but the
+last.  A null text counts as empty, and every stage turns an empty table into
+an empty one.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.llm import decontamination, merge_replay, quality_rules, simhash_dedup, suffix_dedup
 from rankflow.session import LineageCutter, work_dir
 
-#: Number of a row, different for each.
-ROW = "row_number"
+#: Benchmark items of fewer words also occur in everyday text, and a hit drops a whole document.
+LEAST_BENCHMARK_WORDS = 6
+
+
+def _carried(docs: DataFrame) -> Column:
+    """All columns but the text in one, which no column that a stage adds can replace."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+
+
+def _restored(docs: DataFrame) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col(f"others.`{c}`").alias(c) for c in docs.columns]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject, and number the others."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality_rules.judge_quality(docs, labels).where("kept").select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
+    judged = quality_rules.judge_quality(docs.select("doc_id", "text", _carried(docs)), labels).where("kept")
+    row = "row".ljust(1 + max(map(len, docs.columns)), "_")  # longer than all other names
+    return judged.select(*_restored(docs), F.monotonically_increasing_id().alias(row))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,26 +45,39 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Documents without an id come last.
     """
-    groups = simhash_dedup.near_duplicate_groups(docs, id_column=ROW).select(F.col("id").alias(ROW), "component_id")
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)
-    first = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(place).alias("place")).select("place.*")
-    numbers = first.orderBy("unnamed", "doc_id", ROW).select(F.col(ROW).alias("before"), F.monotonically_increasing_id().alias(ROW))
+    row = docs.columns[-1]
+    groups = simhash_dedup.near_duplicate_groups(docs, id_column=row).select(F.col("id").alias("row"), "component_id")
+    ids = docs.select("doc_id", F.col(f"`{row}`").alias("row"))
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    first = ids.join(groups, "row").groupBy("component_id").agg(F.min(place).alias("place")).select("place.*")
+    numbers = first.orderBy("unnamed", "doc_id", "row").select("row", F.monotonically_increasing_id().alias("number"))
     kept = LineageCutter(spark, "near-copies").cut(numbers, "kept")
-    return docs.withColumnRenamed(ROW, "before").join(kept, "before").select(docs.columns)
+    whole = docs.select("text", _carried(docs), F.col(f"`{row}`").alias("row"))
+    return whole.join(kept, "row").select(*_restored(docs)[:-1], F.col("number").alias(row))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has; documents of which nothing is left go."""
-    left = suffix_dedup.remove_repeated_passages(docs, id_column=ROW).where("octet_length(kept) > 0 or n_removed = 0")
-    # cuts may fall inside a character, whose remaining bytes go as well
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
-    return left.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    rows = docs.select("text", _carried(docs), F.col(f"`{docs.columns[-1]}`").alias("row"))
+    left = suffix_dedup.remove_repeated_passages(rows, id_column="row").where("octet_length(kept) > 0 or n_removed = 0")
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(whole_characters(F.col("kept").cast("string")))
+    left = left.withColumn("text", text).select(_restored(docs))
+    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else left
+
+
+def whole_characters(text: Column) -> Column:
+    """Drop the bytes of characters that a cut has broken; U+FFFD in the text itself stays."""
+    own = F.replace(F.replace(text, F.lit("\x01"), F.lit("\x01a")), F.lit("\ufffd"), F.lit("\x01b"))
+    clean = F.replace(F.make_valid_utf8(own), F.lit("\ufffd"), F.lit(""))
+    return F.replace(F.replace(clean, F.lit("\x01b"), F.lit("\ufffd")), F.lit("\x01a"), F.lit("\x01"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaks = decontamination.benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=ROW)
-    return docs.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
+    row = docs.columns[-1]
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    leaks = decontamination.benchmark_leaks(docs, items, id_column=row, least_words=LEAST_BENCHMARK_WORDS)
+    return docs.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -88,12 +88,14 @@ def count_columns(column: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _judged(column: str, models: list[text_model.TextModel]):
+    good_enough, harmless = (not model.informed for model in models)  # what no label tells can't be held against a text
+
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_arrays.slices(batches, column):
             counts = count_columns(batch[column])
             failed = (counts["n_words"] < LEAST_WORDS) | (100 * counts["n_repeat_words"] > REPEATED_PERCENT * counts["n_words"])
             quality, toxic = text_model.probabilities(batch[column], models)
-            kept = ~failed & (quality >= LEAST_QUALITY) & (toxic <= MOST_TOXIC)
+            kept = ~failed & (good_enough | (quality >= LEAST_QUALITY)) & (harmless | (toxic <= MOST_TOXIC))
             new = [*counts.values(), failed, quality, toxic, kept]
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, new)], [*batch.schema.names, *NEW_COLUMNS])
 

@@ -70,6 +70,11 @@ class TextModel:
     offset: float
     slope: float = 1.0
 
+    @property
+    def informed(self) -> bool:
+        """False if there was no label to learn from; then every text has probability one half."""
+        return bool(self.offset) or bool(self.shares.any() or self.words.any())
+
 
 def probabilities(column: pa.Array, models: list[TextModel]) -> list[np.ndarray]:
     """Each model's probability for every text; a null text counts as empty."""

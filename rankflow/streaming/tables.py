@@ -47,9 +47,11 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as version ``batch_id`` of ``table`` (idempotent)."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+def write_batch(df: DataFrame, table: str, batch_id: int, by: str | None = None) -> None:
+    """Write one micro-batch's rows as version ``batch_id`` of ``table`` (idempotent), in a folder for each value of ``by``."""
+    if by:  # all rows of a value go to few files, which adaptive execution keeps from getting too large
+        df = df.hint("rebalance", by)
+    df.write.mode("overwrite").partitionBy(*([by] if by else [])).parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
 
 def write_new_rows(df: DataFrame, table: str, batch_id: int, keys: Sequence[str], arrival: str) -> None:
@@ -65,7 +67,7 @@ def write_new_rows(df: DataFrame, table: str, batch_id: int, keys: Sequence[str]
         stored = df.sparkSession.read.parquet(table).where((F.col("batch_id") != batch_id) & F.col("day").isin(days)).select(*keys)
         same = [once[k].eqNullSafe(stored[k]) for k in keys]
         once = once.join(stored, same, "left_anti")
-    once.write.mode("overwrite").partitionBy("day").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+    write_batch(once, table, batch_id, by="day")
 
 
 def read_versions(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -75,9 +77,11 @@ def read_versions(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], f"{schema}, batch_id int")
 
 
-def read_latest(spark: SparkSession, table: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The latest version of every key of an upserted batch-versioned table."""
+def read_latest(spark: SparkSession, table: str, keys: Sequence[str], schema: str, before: int | None = None) -> DataFrame:
+    """The latest version of every key of an upserted batch-versioned table, or the latest before a batch."""
     rows = read_versions(spark, table, schema)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

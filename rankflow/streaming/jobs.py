@@ -8,7 +8,7 @@ output folder, runs everything available now and returns the final table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.operators.ordering import top_k_per_group
@@ -57,20 +57,47 @@ def in_degree_windows(spark: SparkSession, links_path: str, out: str, files_per_
     """Hourly in-link counts per destination by event time; late rows go to a side table.
 
     A row arriving more than two days after it was seen is late, which each
-    row shows by itself.  Every micro-batch stores its own partial counts, so
-    no row depends on the order in which files land.  The result has every
-    window once, with the sum of its parts, when the input has ended.
+    row shows by itself.  Every micro-batch stores its own partial counts.  Once
+    arrivals have passed the end of a window by these two days, the window is
+    final and written once to ``windows``; those still open when the input ends
+    are written to ``open``, as things stand, and wait for later input.
+    Should files land out of order, what they add to a final window is written
+    there as a further row, and the result has the sum.
     """
     stream = _counted_links(read_stream(spark, links_path, files_per_batch)).where("_usable")
+    row, hour = "window_start timestamp, dst bigint, links bigint", 3600 * 1_000_000
+    start = F.unix_micros("window_start")
+
+    def final_before(batches: Column) -> int:
+        """Windows that start before this time, in microseconds, can get no further row in time."""
+        latest = read_versions(spark, f"{out}/progress", "loaded_at timestamp").where(batches).agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+        return (latest or 0) - LATE_LIMIT_SECONDS * 1_000_000 - hour
+
+    def counted(partial: DataFrame) -> DataFrame:
+        return partial.groupBy("window_start", "dst").agg(F.sum("links").alias("links"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        hour = F.window("seen_at", "1 hour").start.alias("window_start")
-        write_batch(batch.where(~F.col("_late")).groupBy(hour, "dst").agg(F.count(F.lit(1)).alias("links")), f"{out}/windows", batch_id)
+        batch = batch.persist()
+        window = F.timestamp_micros(F.floor(F.unix_micros("seen_at") / F.lit(hour)) * F.lit(hour)).alias("window_start")
+        new = batch.where(~F.col("_late")).groupBy(window, "dst").agg(F.count(F.lit(1)).alias("links"))
+        write_batch(new.withColumn("day", F.to_date("window_start")), f"{out}/partial", batch_id, by="day")
         write_batch(batch.where("_late").drop("_usable", "_late"), f"{out}/late", batch_id)
+        write_batch(batch.agg(F.max("loaded_at").alias("loaded_at")), f"{out}/progress", batch_id)
+        batch.unpersist()
+
+        until, done = final_before(F.col("batch_id") <= batch_id), final_before(F.col("batch_id") < batch_id)
+        waited = (start >= F.lit(done)) & (F.col("day") >= F.to_date(F.timestamp_micros(F.lit(done))))
+        partial = read_versions(spark, f"{out}/partial", f"{row}, day date").where(F.col("batch_id") <= batch_id)
+        write_batch(counted(partial.where((start < F.lit(until)) & (waited | (F.col("batch_id") == batch_id)))), f"{out}/windows", batch_id)
 
     run_to_completion(stream, f"{out}/checkpoint", on_batch, "append")
-    partial = read_versions(spark, f"{out}/windows", "window_start timestamp, dst bigint, links bigint")
-    return partial.groupBy("window_start", "dst").agg(F.sum("links").alias("links"))
+    until = final_before(F.lit(True))
+    last = read_versions(spark, f"{out}/progress", "loaded_at timestamp").agg(F.max("batch_id")).first()[0] or 0
+    partial = read_versions(spark, f"{out}/partial", f"{row}, day date")
+    still_open = partial.where((start >= F.lit(until)) & (F.col("day") >= F.to_date(F.timestamp_micros(F.lit(until)))))
+    write_batch(counted(still_open), f"{out}/open", last)
+    unfinished = read_versions(spark, f"{out}/open", row).where(F.col("batch_id") == last)
+    return counted(read_versions(spark, f"{out}/windows", row).unionByName(unfinished))
 
 
 def top_linked_hourly(spark: SparkSession, links_path: str, out: str, k: int = 10, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -73,6 +73,17 @@ def test_old_files_landing_last_lose_no_link(spark, scratch):
     assert late.select("batch_id").first().batch_id == 1  # the files came as several batches
 
 
+def test_each_window_is_final_once(spark, scratch):
+    days = [[(i, 2, JAN(day), JAN(day)) for i in range(1, day + 1)] + [(9, 3, JAN(day), JAN(day + 2))] for day in range(1, 9)]
+    path, out = f"{scratch}/links", f"{scratch}/out"
+    for half in (days[:4], days[4:]):  # stopped in between
+        _write_files(spark, path, half, LINKS)
+        found = streams.in_degree_windows(spark, path, out, files_per_batch=1)
+    assert sorted((r.window_start.day, r.dst, r.links) for r in found.collect()) == sorted([(d, 2, d) for d in range(1, 9)] + [(d, 3, 1) for d in range(1, 9)])
+    final = sorted((r.window_start.day, r.dst, r.links) for r in spark.read.parquet(f"{out}/windows").collect())
+    assert final == sorted([(d, 2, d) for d in range(1, 8)] + [(d, 3, 1) for d in range(1, 8)])
+
+
 def test_changes_in_any_order_give_the_same_graph_and_ranks_sum_to_one(spark, scratch):
     newer = [(7, 1, 2, "remove", JAN(20), JAN(20)), (8, 9, 1, "add", JAN(20), JAN(20))]
     older = [(3, 1, 2, "add", JAN(3), JAN(28)), (4, 2, 3, " ADD ", JAN(4), JAN(4)), (7, 1, 2, "remove", JAN(20), JAN(20))]

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from rankflow.plans import monte_carlo
 from rankflow.plans.approximate import approx_distinct_vertices, approx_rank_quantiles, heavy_in_degree
 from rankflow.plans.monte_carlo import monte_carlo_rank
 from rankflow.plans.pagerank import pagerank
@@ -22,6 +23,15 @@ def test_monte_carlo_rank_is_close_to_exact(spark):
     assert sum(estimate.values()) == pytest.approx(1.0)
 
 
+def test_walks_are_stored_as_one_number_for_each_vertex(spark, scratch, monkeypatch):
+    monkeypatch.setattr(monte_carlo, "work_dir", lambda spark, name: f"{scratch}/{name}")
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 0), (4, 1)], "src long, dst long")
+    assert monte_carlo_rank(edges, walks_per_vertex=50, damping=0.5).count() == 4
+    walks = spark.read.parquet(f"{scratch}/random-walks")
+    start = walks.where("step = 0").agg({"surfers": "sum"}).first()[0]
+    assert start == 4 * 50 and max(r["count"] for r in walks.groupBy("step").count().collect()) == 4
+
+
 def test_sketches_meet_their_bounds(spark):
     rnd = random.Random(5)
     pairs = [(rnd.randint(1, 50_000), rnd.randint(1, 50_000)) for _ in range(60_000)] + [(rnd.randint(1, 9), 777) for _ in range(9_000)]

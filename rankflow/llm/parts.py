@@ -43,9 +43,22 @@ def unpack_table(packed: pa.Scalar) -> pa.Table:
 
 
 def pack_arrays(**arrays: np.ndarray) -> bytes:
-    """Numpy arrays with a line that names them, compressed."""
+    """Numpy arrays with a line that names them, compressed.
+
+    First come the lowest bytes of all numbers, then the next ones: the upper ones are much alike.
+    """
     head = ",".join(f"{name}:{x.dtype.str}:{len(x)}" for name, x in arrays.items())
-    return _COMPRESSOR.compress(b"".join([head.encode(), b"\n", *(x.tobytes() for x in arrays.values())]))
+    planes = (np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize).T.tobytes() for x in arrays.values())
+    return _COMPRESSOR.compress(b"".join([head.encode(), b"\n", *planes]))
+
+
+def steps(values: np.ndarray) -> np.ndarray:
+    """Differences between ascending whole numbers, which compress better; ``summed`` takes them back."""
+    return np.diff(values, prepend=values.dtype.type(0))
+
+
+def summed(differences: np.ndarray) -> np.ndarray:
+    return np.cumsum(differences, dtype=np.uint64)
 
 
 def _unpacked(packed: bytes) -> dict[str, np.ndarray]:
@@ -53,8 +66,10 @@ def _unpacked(packed: bytes) -> dict[str, np.ndarray]:
     at = content.index(b"\n")
     arrays, head, at = {}, content[:at].decode(), at + 1
     for name, kind, size in (x.split(":") for x in head.split(",")):
-        arrays[name] = np.frombuffer(content, kind, int(size), at)
-        at += arrays[name].nbytes
+        width = np.dtype(kind).itemsize
+        planes = np.frombuffer(content, np.uint8, int(size) * width, at).reshape(width, int(size))
+        arrays[name] = np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+        at += planes.nbytes
     return arrays
 
 

@@ -2,7 +2,8 @@
 
 Suffixes are taken where a passage would be recognised: at the anchors of its
 windows (see ``text_arrays.anchored_runs``).  Anchors whose first bytes occur
-in one document only can't be part of a repeated passage and are left out.
+in one document only can't be part of a repeated passage and are left out; to
+find them, parts exchange short hashes in order, and no places.
 Every part of the table sorts its remaining suffixes and sends them on as
 front-coded runs; each range of the suffix order merges its runs with a loser
 tree that starts every comparison behind the prefix already known to be equal.
@@ -33,49 +34,81 @@ LAST_ID = 2**63 - 1
 #: Windows of all places compared at a time, so that a frequent passage needs no more memory.
 WINDOWS_AT_ONCE = 300_000
 
-RUNS = "part int, home int, items binary, places binary"
-NEW_COLUMNS = ("n_bytes", "n_removed", "n_spans", "kept")
+#: Bits of a hash that tell the grams of a range apart; rare mistakes only send a suffix too many.
+GRAM_BITS = 28
 
+GRAMS = pa.schema([("part", pa.int32()), ("home", pa.int32()), ("packed", pa.binary())])
+SHARED = pa.schema([("part", pa.int32()), ("range", pa.int32()), ("packed", pa.binary())])
+RUNS = pa.schema([("part", pa.int32()), ("home", pa.int32()), ("items", pa.binary()), ("places", pa.binary())])
+NEW_COLUMNS = ("n_bytes", "n_removed", "n_spans", "kept")
 
-def _anchors(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    data, offsets = text_arrays.utf8(batch["text"])
-    grams = text_arrays.of_bytes(data).grams(GRAM)
-    anchor, first, end = text_arrays.anchored_runs(grams, offsets, WINDOW, GRAM)
-    row = np.searchsorted(offsets, first, "right") - 1
-    return {
-        "hash": grams[anchor],
-        "id": batch["id"].to_numpy()[row],
-        "home": batch["home"].to_numpy()[row],
-        "start": (first - offsets[row]).astype(np.int32),
-        "left": (anchor - first).astype(np.uint8),
-        "windows": (end - first).astype(np.uint8),
-    }
 
+def _anchors(rows: pa.Table) -> dict[str, np.ndarray]:
+    """Anchors of the texts of a part, in the order of its rows; ``gram`` hashes the bytes at an anchor."""
+    found, done = [], 0
+    for batch in text_arrays.slices(rows.combine_chunks().to_batches(), "text"):
+        data, offsets = text_arrays.utf8(batch["text"])
+        grams = text_arrays.of_bytes(data).grams(GRAM)
+        anchor, first, end = text_arrays.anchored_runs(grams, offsets, WINDOW, GRAM)
+        row = np.searchsorted(offsets, first, "right") - 1
+        found.append({
+            # anchors are chosen for a small hash, so it is mixed once more to spread them evenly
+            "gram": text_arrays.mixed(grams[anchor]),
+            "row": (row + done).astype(np.int32),
+            "start": (first - offsets[row]).astype(np.int32),
+            "left": (anchor - first).astype(np.uint8),
+            "windows": (end - first).astype(np.uint8),
+        })
+        done += batch.num_rows
+    return {name: np.concatenate([x[name] for x in found]) for name in found[0]} if found else {}
+
+
+def _placed(gram: np.ndarray, count: int) -> np.ndarray:
+    """The range of each hash in the upper half, and the bits that tell hashes of one range apart in the lower."""
+    range_ = (gram >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+    return range_ << np.uint64(32) | gram & np.uint64((1 << GRAM_BITS) - 1)
+
+
+def _part_grams(count: int):
+    """The different grams at the anchors of a part, in order, for each range."""
+
+    def step(documents: pa.Table) -> pa.Table:
+        rows = parts.rows_of_part(documents, ["id", "text"])
+        found, home = _anchors(rows), documents["part"][0].as_py()
+        out = []
+        if found and len(found["gram"]):
+            place = _placed(found["gram"], count)
+            order = np.argsort(place, kind="stable")
+            place, ids = place[order], rows["id"].to_numpy()[found["row"][order]]
+            first = np.concatenate(([0], np.flatnonzero(np.diff(place)) + 1))
+            several = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
+            place = place[first]
+            range_ = (place >> np.uint64(32)).astype(np.int32)
+            bounds = np.concatenate(([0], np.flatnonzero(np.diff(range_)) + 1, [len(place)]))
+            out = [(int(range_[a]), home, parts.pack_arrays(gram=parts.steps(place[a:b].astype(np.uint32)), several=several[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
+        return _table(out, GRAMS)
 
-def _anchor_rows(count: int):
-    """Anchors of every text, packed by the range of their hash."""
+    return step
 
-    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in parts.gathered(map(_anchors, text_arrays.slices(batches, "text")), "hash"):
-            hash_ = found.pop("hash")
-            range_ = (hash_ >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
-            yield from parts.packed_rows(range_.astype(np.int32), gram=hash_.astype(np.uint32), **found)
 
-    return step
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), schema.types)], schema=schema) if rows else schema.empty_table()
 
 
-def _shared_anchors(packed: pa.Table) -> pa.Table:
-    """Anchors whose gram occurs in two documents or more, packed by the part of their document."""
+def _shared_grams(packed: pa.Table) -> pa.Table:
+    """Of the grams in a range those that occur in two documents or more, for each part that has them."""
+    found = [parts.unpack_arrays([x]) for x in packed["packed"]]
+    grams = [parts.summed(x["gram"]) for x in found]
+    every = np.concatenate(grams)
+    order = np.argsort(every, kind="stable")
+    first = np.concatenate(([0], np.flatnonzero(np.diff(every[order])) + 1))
+    size = np.diff(np.append(first, len(every)))
+    # equal ids lie in one part, so two parts always mean two documents
+    shared = np.empty(len(every), bool)
+    shared[order] = np.repeat((size > 1) | np.logical_or.reduceat(np.concatenate([x["several"] for x in found])[order], first), size)
+    own = np.split(shared, np.cumsum([len(x) for x in grams])[:-1])
     range_ = packed["part"][0].as_py()
-    found = parts.unpack_arrays(packed["packed"])
-    order = np.argsort(found["gram"], kind="stable")
-    gram, ids = found["gram"][order], found["id"][order]
-    first = np.concatenate(([0], np.flatnonzero(np.diff(gram)) + 1))
-    shared = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
-    own = order[np.repeat(shared, np.diff(np.append(first, len(gram))))]
-    rest = {k: found[k][own] for k in ("gram", "id", "start", "left", "windows")}
-    rows = parts.packed_rows(found["home"][own], range=np.full(len(own), range_, np.int32), **rest)
-    return pa.Table.from_batches(rows, pa.schema([("part", pa.int32()), ("packed", pa.binary())]))
+    return _table([(home.as_py(), range_, parts.pack_arrays(gram=parts.steps(x[keep]))) for home, x, keep in zip(packed["home"], grams, own) if keep.any()], SHARED)
 
 
 def front_coded(strings: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
@@ -97,43 +130,37 @@ def decoded(shared: list[int], size: list[int], rest: bytes) -> list[bytes]:
     return strings
 
 
-def _sorted_runs(documents: pa.Table, anchors: pa.Table) -> pa.Table:
-    """The distinct suffixes of a part, as one sorted run for each range."""
-    schema = pa.schema([("part", pa.int32()), ("home", pa.int32()), ("items", pa.binary()), ("places", pa.binary())])
-    found = parts.unpack_arrays(anchors["packed"])
-    if not found or not documents.num_rows:
-        return schema.empty_table()
+def _sorted_runs(documents: pa.Table, shared: pa.Table, count: int) -> pa.Table:
+    """The distinct suffixes of a part at shared grams, as one sorted run for each range."""
+    if not shared.num_rows or not documents.num_rows:
+        return _table([], RUNS)
     rows = parts.rows_of_part(documents, ["id", "text"])
-    ids = rows["id"].to_numpy()
-    order = np.lexsort((found["start"], found["id"]))
-    found = {k: v[order] for k, v in found.items()}
-    bounds = np.searchsorted(found["id"], ids), np.searchsorted(found["id"], ids, "right")
+    ids, found = rows["id"].to_numpy(), _anchors(rows)
+    place = _placed(found.pop("gram"), count)
+    wanted = np.sort(np.concatenate([np.uint64(range_.as_py() << 32) | parts.summed(parts.unpack_arrays([x])["gram"]) for range_, x in zip(shared["range"], shared["packed"])]))
+    own = wanted[np.minimum(np.searchsorted(wanted, place), len(wanted) - 1)] == place
+    place, found = place[own], {k: v[own] for k, v in found.items()}
+    bounds = np.searchsorted(found["row"], np.arange(len(ids) + 1)).tolist()
     seen: dict[bytes, int] = {}
-    item, row, start = [], [], []
-    head = np.stack((found["range"], found["gram"]), 1).astype(">u4").tobytes()
+    item, row, start = [], found["row"], found["start"]
+    head = place.astype(">u8").tobytes()
     left_, windows_, start_ = (found[k].tolist() for k in ("left", "windows", "start"))
-    for r, (text, first, last) in enumerate(zip(rows["text"], *(b.tolist() for b in bounds))):
+    for text, first, last in zip(rows["text"], bounds, bounds[1:]):
         if first == last:
             continue
         data = text.as_buffer().to_pybytes()
         for i in range(first, last):
             begin, end = start_[i], start_[i] + windows_[i] + WINDOW - 1
-            if end > len(data):  # another row has the same id and a longer text
-                continue
             middle = begin + left_[i]
             key = head[8 * i : 8 * i + 8] + data[middle:end] + END + data[begin:middle] + END
             item.append(seen.setdefault(key, len(seen)))
-            row.append(r)
-            start.append(begin)
-    if not item:
-        return schema.empty_table()
     keys = sorted(seen)
     rank = np.empty(len(keys), np.int64)
     rank[np.fromiter(map(seen.__getitem__, keys), np.int64, len(keys))] = np.arange(len(keys))
     seen.clear()
     place = rank[np.array(item)]
     by_item = np.argsort(place, kind="stable")
-    place, row, start = place[by_item], np.array(row, np.int32)[by_item], np.array(start, np.int32)[by_item]
+    place, row, start = place[by_item], row[by_item], start[by_item]
     ranges = np.fromiter((int.from_bytes(key[:4]) for key in keys), np.int64, len(keys))
     out = []
     for first in np.concatenate(([0], np.flatnonzero(np.diff(ranges)) + 1)).tolist():
@@ -141,9 +168,9 @@ def _sorted_runs(documents: pa.Table, anchors: pa.Table) -> pa.Table:
         shared, rest = front_coded([key[4:] for key in keys[first:last]])
         own = slice(*np.searchsorted(place, (first, last)))
         items = parts.pack_arrays(shared=shared.astype(np.uint8), size=np.fromiter(map(len, rest), np.uint8, len(rest)), rest=np.frombuffer(b"".join(rest), np.uint8))
-        places = parts.pack_arrays(item=(place[own] - first).astype(np.int32), row=row[own], id=ids[row[own]], start=start[own])
+        places = parts.pack_arrays(item=parts.steps((place[own] - first).astype(np.uint32)), row=row[own], id=ids[row[own]], start=start[own])
         out.append((int(ranges[first]), documents["part"][0].as_py(), items, places))
-    return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), schema.types)], schema=schema)
+    return _table(out, RUNS)
 
 
 def first_difference(a: bytes, b: bytes, at: int) -> int:
@@ -251,7 +278,7 @@ def _repeated_spans(runs: pa.Table) -> pa.Table:
         run, found = parts.unpack_arrays([items]), parts.unpack_arrays([where])
         shared = run["shared"].tolist()
         loaded.append((decoded(shared, run["size"].tolist(), run["rest"].tobytes()), shared))
-        places.append(found | {"home": np.full(len(found["row"]), home.as_py(), np.int32)})
+        places.append(found | {"item": parts.summed(found["item"]).astype(np.int64), "home": np.full(len(found["row"]), home.as_py(), np.int32)})
         base.append(len(shared))
     base = np.concatenate(([0], np.cumsum(base)))
     record = np.empty(base[-1], np.int64)
@@ -352,10 +379,9 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     names = [n for n in texts.columns if n.startswith("column")]
     packed = parts.to_parts(texts, "id", count)
 
-    home = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("home")
-    anchors = texts.select("id", "text", home).mapInArrow(_anchor_rows(count), parts.PACKED)
-    shared = anchors.groupBy("part").applyInArrow(_shared_anchors, parts.PACKED)
-    runs = parts.join_parts(packed, shared, _sorted_runs, RUNS)
+    grams = packed.groupBy("part").applyInArrow(_part_grams(count), "part int, home int, packed binary")
+    shared = grams.groupBy("part").applyInArrow(_shared_grams, "part int, range int, packed binary")
+    runs = parts.join_parts(packed, shared, lambda own, found: _sorted_runs(own, found, count), "part int, home int, items binary, places binary")
     spans = runs.groupBy("part").applyInArrow(_repeated_spans, parts.PACKED)
     types = {n: documents.schema[c].dataType for c, n in zip(others, carried)}
     schema = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in [*names, "text"]])

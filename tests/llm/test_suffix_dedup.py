@@ -1,7 +1,9 @@
 import hashlib
 from itertools import groupby
 
-from rankflow.llm import suffix_dedup
+import pyarrow as pa
+
+from rankflow.llm import parts, suffix_dedup
 from rankflow.llm.suffix_dedup import LAST_ID, merge_runs, front_coded, remove_repeated_passages
 
 
@@ -51,3 +53,12 @@ def test_merge_of_runs_is_sorted_and_reports_shared_prefixes():
     assert [s for s, _ in merged] == sorted(s for r in runs for s in r)
     for (a, _), (b, shared) in zip(merged, merged[1:]):
         assert a[:shared] == b[:shared] and (a == b or a[shared] != b[shared])
+
+
+def test_parts_exchange_short_hashes_spread_evenly(prose):
+    rows = pa.table({"id": pa.array(range(40), pa.int64()), "text": [prose(400) for _ in range(40)]})
+    documents = pa.table({"part": pa.array([3], pa.int32()), "packed": [parts.pack_table(rows)]})
+    sent = suffix_dedup._part_grams(16)(documents)
+    sizes = [len(parts.unpack_arrays([x])["gram"]) for x in sent["packed"]]
+    assert len(sizes) == 16 and max(sizes) < 1.5 * sum(sizes) / 16
+    assert sum(len(x.as_py()) for x in sent["packed"]) < 5 * sum(sizes)

@@ -24,7 +24,9 @@ from rankflow.llm.piece_cache import ArrayPieceCache, spans
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Bytes of text encoded at a time.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+#: Pieces given to the tokenizer at a time: what it returns for each takes far more memory than the ids.
+PIECES_AT_ONCE = 4096
 #: Endings that the tokenizer splits off, whether or not they are tokens.
 ENDINGS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
@@ -76,8 +78,11 @@ class CutEncoder:
         self._codes = ArrayPieceCache(self._encode_pieces)
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        return [np.array(x.ids, "<i4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        codes = []
+        for first in range(0, len(pieces), PIECES_AT_ONCE):
+            texts = [piece.decode(errors="replace") for piece in pieces[first : first + PIECES_AT_ONCE]]
+            codes += [np.array(x.ids, "<i4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return codes
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """Ids of every text, as little-endian 32-bit numbers."""

@@ -58,3 +58,18 @@ def test_decoding_parts_of_characters_equals_the_library(definition):
     ids = [[source.randrange(50_257) for _ in range(source.randrange(9))] for _ in range(3000)]
     found = forced_cuts.CutEncoder(definition).decode(pa.array(ids, pa.list_(pa.int32())))
     assert found == library.decode_batch(ids, skip_special_tokens=False)
+
+
+def test_pieces_reach_the_tokenizer_in_portions(definition, monkeypatch):
+    encoder, sizes = forced_cuts.CutEncoder(definition), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    library = encoder._tokenizer
+    monkeypatch.setattr(encoder, "_tokenizer", Counting())
+    text = " ".join(f"w{i}" for i in range(9000))
+    assert np.frombuffer(encoder.encode(pa.array([text]))[0].as_py(), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(sizes) > 1 and max(sizes) <= 4096

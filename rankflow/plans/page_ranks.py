@@ -16,19 +16,31 @@ from rankflow.sources.tables import read_table
 _DAY_MICROS = 86_400_000_000
 
 
+def monthly_edges(pairs: DataFrame) -> DataFrame:
+    """``(month, src, dst, links)``: each pair once for every month from its first on, with its links up to then.
+
+    ``pairs`` has ``src``, ``dst`` and ``counts``, an array of ``(seen, links)`` with a month at most once.
+    """
+    seen = pairs.select(F.explode("counts.seen").alias("seen")).distinct().collect()
+    months = F.array(*[F.lit(r.seen) for r in seen]).cast("array<date>")  # a row per calendar month
+    present = F.filter(months, lambda m: m >= F.array_min("counts.seen"))
+    until = F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + F.when(c["seen"] <= F.col("month"), c["links"]).otherwise(0))
+    return pairs.select(F.explode(present).alias("month"), "src", "dst", "counts").select("month", "src", "dst", until.alias("links"))
+
+
 def rank_over_time(spark: SparkSession, root: str) -> DataFrame:
     """``(month, id, rank, previous_rank)``: ranks of the graph of all links seen up to each month's end.
 
-    Links are first counted per pair and month.  All months are ranked in one
-    pass, each as a graph of its own.
+    Each pair of pages is stored once, with its number of links in each month
+    that has new ones.  The months' graphs are derived from that table, so they
+    are never written out.  All months are ranked in one pass, each as a graph of its own.
     """
     month = F.trunc(F.date_from_unix_date(F.floor(F.unix_micros("seen_at") / F.lit(_DAY_MICROS)).cast("int")), "month")
     links = valid_links(read_table(spark, root, "links"), SINK_ID).where(F.col("seen_at").isNotNull())
     counted = links.groupBy("src", "dst", month.alias("seen")).agg(F.count(F.lit(1)).alias("links"))
-    counted = LineageCutter(spark, "monthly-links").cut(counted, "counts")
-    months = F.array(*[F.lit(r.seen) for r in counted.select("seen").distinct().collect()]).cast("array<date>")  # a row per calendar month
-    edges = counted.select(F.explode(F.filter(months, lambda m: m >= F.col("seen"))).alias("month"), "src", "dst", "links")
-    ranks = run_ranking(build_graph(edges, sink=SINK_ID, group_cols=["month"], weight="links")).ranks
+    pairs = counted.groupBy("src", "dst").agg(F.collect_list(F.struct("seen", "links")).alias("counts"))
+    edges = monthly_edges(LineageCutter(spark, "monthly-links").cut(pairs, "counts"))
+    ranks = run_ranking(build_graph(edges, sink=SINK_ID, group_cols=["month"], weight="links", stored_pairs=True)).ranks
     # links are never taken back, so a vertex is in every month after its first
     before = F.lag("rank").over(Window.partitionBy("id").orderBy("month"))
     return ranks.select("month", "id", "rank", before.alias("previous_rank"))
